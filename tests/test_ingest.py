@@ -182,3 +182,22 @@ def test_readings_load_matches_python(spark, data_root, scale):
             assert row.day == row.hour_ts.date()
         else:
             assert row.hour_ts is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_published_messages_round_trip(spark, data_root, scale):
+    from herdlake.sources.topic import reading_messages
+
+    readings = read_table(spark, f"{data_root}/{scale}", "readings")
+    msgs = reading_messages(readings).collect()
+    assert len(msgs) == readings.count() and all(m.key is None for m in msgs)
+    parsed = sorted(
+        (json.dumps(json.loads(bytes(m.value).decode("utf-8")), sort_keys=True) for m in msgs)
+    )
+    expected = []
+    for r in readings.collect():
+        d = r.asDict()
+        d = {k: (None if isinstance(v, float) and v != v else v) for k, v in d.items()}
+        d["hour_ts"] = d["hour_ts"].strftime("%Y-%m-%d %H:%M:%S") if d["hour_ts"] is not None else None
+        expected.append(json.dumps(d, sort_keys=True))
+    assert parsed == sorted(expected)
