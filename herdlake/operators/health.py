@@ -90,14 +90,30 @@ def hourly_deltas(hourly: DataFrame) -> DataFrame:
     )
 
 
-def flag_hours(cow_vs_herd: DataFrame) -> DataFrame:
-    """Add the five flags and the label to cow-hours that carry their herd means."""
+def flag_hours(cow_vs_herd: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Add the five flags and the label to cow-hours that carry their herd means.
+
+    ``earlier`` optionally gives, per cow, the heart-rate and rumination means
+    of its last hour *before* the rows at hand; it stands in for the previous
+    hour of each cow's first row (used when only recent hours are recomputed).
+    """
     w = previous_hour_window()
+    hr, rum = HOURLY_MEANS["heart_rate"], HOURLY_MEANS["rumination_minutes"]
+    prev_hr, prev_rum = F.lag(hr).over(w), F.lag(rum).over(w)
+    rows = cow_vs_herd
+    if earlier is not None:
+        rows = rows.join(earlier.select("cow_id", F.col(hr).alias("_e_hr"), F.col(rum).alias("_e_rum")), "cow_id", "left")
+        first = F.row_number().over(w) == 1
+        prev_hr = F.when(first, F.col("_e_hr")).otherwise(prev_hr)
+        prev_rum = F.when(first, F.col("_e_rum")).otherwise(prev_rum)
+    with_changes = rows.select(
+        "*",
+        (F.col(hr) - prev_hr).alias("_hr_change"),
+        (F.col(rum) - prev_rum).alias("_rum_change"),
+    )
     avg = {m: F.col(c) for m, c in HOURLY_MEANS.items()}
     herd = {m: F.col(c) for m, c in HERD_NAMES.items()}
-    hr_change = avg["heart_rate"] - F.lag(avg["heart_rate"]).over(w)
-    rum_change = avg["rumination_minutes"] - F.lag(avg["rumination_minutes"]).over(w)
-    flagged = cow_vs_herd.select(
+    flagged = with_changes.select(
         "cow_id",
         F.col("hour_ts").alias("feature_hour"),
         *HOURLY_MEANS.values(),
@@ -107,7 +123,9 @@ def flag_hours(cow_vs_herd: DataFrame) -> DataFrame:
         ),
         less(avg["rumination_minutes"], F.lit(RUMINATION_SHARE) * herd["rumination_minutes"]).alias("rumination_flag"),
         less(avg["activity_level"], F.lit(ACTIVITY_SHARE) * herd["activity_level"]).alias("low_activity_flag"),
-        (less(hr_change, F.lit(HEART_RATE_DROP)) | less(rum_change, F.lit(RUMINATION_DROP))).alias("sudden_drop_flag"),
+        (less(F.col("_hr_change"), F.lit(HEART_RATE_DROP)) | less(F.col("_rum_change"), F.lit(RUMINATION_DROP))).alias(
+            "sudden_drop_flag"
+        ),
     )
     return flagged.withColumn(
         "health_status", health_label(F.col("temp_flag"), F.col("heart_rate_flag"), F.col("rumination_flag"))

@@ -6,11 +6,13 @@ store, each micro-batch contributes *partial sums* per cow-hour under its own
 nothing is counted twice. The hourly table is then rebuilt only for the UTC
 days the batch touched, and the health feature table only for the hours whose
 rows can change: every row of a touched hour (its herd means moved) and each
-touched cow's next observed hour (its sudden-drop baseline moved).
+touched cow's next observed hour (its sudden-drop baseline moved), computed
+from the recent days only.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from herdlake.functions.time import utc_date, utc_hour
 from herdlake.operators import health as H
 from herdlake.operators import landing as L
-from herdlake.operators.rollups import HOURLY_MEANS, complete_readings
+from herdlake.operators.rollups import HOURLY_MEANS, complete_readings, with_herd_means
 from herdlake.schema import LANDED_SUFFIX, METRICS
 from herdlake.streaming.common import read_or_none, replace_partitions, start
 
@@ -127,36 +129,71 @@ def start_hourly_rollup(readings_stream: DataFrame, partials_path: str, hourly_p
     return start(readings_stream, lambda df, bid: refresh_hourly(df, bid, partials_path, hourly_path), checkpoint, available_now)
 
 
-def refresh_features(batch: DataFrame, batch_id: int, partials_path: str, hourly_path: str, features_path: str) -> None:
-    """Refresh hourly rows, then rewrite the feature rows of the hours a batch can change."""
+def _last_hour_before(hourly: DataFrame, first_day, cows: DataFrame) -> DataFrame:
+    """Per cow of ``cows``: heart-rate and rumination means of its last hour before ``first_day``."""
+    hr, rum = HOURLY_MEANS["heart_rate"], HOURLY_MEANS["rumination_minutes"]
+    older = hourly.where(F.col("day") < F.lit(first_day)).join(cows, "cow_id", "left_semi")
+    last = older.groupBy("cow_id").agg(
+        F.max_by(F.struct(F.col(hr).alias("h"), F.col(rum).alias("r")), "hour_ts").alias("_last")
+    )
+    return last.select("cow_id", F.col("_last.h").alias(hr), F.col("_last.r").alias(rum))
+
+
+def refresh_features(
+    batch: DataFrame, batch_id: int, partials_path: str, hourly_path: str, features_path: str, lookback_days: int = 1
+) -> None:
+    """Refresh hourly rows, then rewrite the feature hours a batch can change.
+
+    A reading for (cow, hour) moves that hour's herd means (every cow's row in
+    that hour) and the cow's sudden-drop baseline for its next observed hour.
+    Those hours are recomputed from the hourly rows of the touched days onward
+    (plus ``lookback_days``) and rewritten whole; other hours keep their rows.
+    A cow whose first row in that range falls in a rewritten hour gets its
+    previous observed hour from the older history, looked up for those cows
+    only, so the refresh stays exact however far back that hour lies.
+    """
     spark = batch.sparkSession
-    touched = batch.where(F.col("cow_id").isNotNull() & F.col("hour_ts").isNotNull()).select(
-        "cow_id", utc_hour("hour_ts").alias("hour_ts")
-    ).distinct().persist()
+    touched = complete_readings(batch).select("cow_id", "hour_ts").distinct().persist()
     try:
-        if not refresh_hourly(batch, batch_id, partials_path, hourly_path):
+        days = refresh_hourly(batch, batch_id, partials_path, hourly_path)
+        if not days:
             return
-        hourly = spark.read.parquet(hourly_path).drop("day")
-        features = H.health_features_from_hourly(hourly)
-        prev = F.lag("feature_hour").over(Window.partitionBy("cow_id").orderBy("feature_hour"))
-        with_prev = features.withColumn("_prev", prev)
-        hours = touched.select(F.col("hour_ts").alias("feature_hour")).distinct()
-        following = with_prev.join(
+        first_day = min(days) - dt.timedelta(days=lookback_days)
+        hourly = spark.read.parquet(hourly_path)
+        recent = hourly.where(F.col("day") >= F.lit(first_day)).drop("day")
+        w = H.previous_hour_window()
+        order = recent.select("cow_id", "hour_ts", F.lag("hour_ts").over(w).alias("_prev"), F.row_number().over(w).alias("_n"))
+        following = order.join(
             touched.select("cow_id", F.col("hour_ts").alias("_prev")), ["cow_id", "_prev"], "left_semi"
-        ).select("feature_hour")
-        dirty = hours.union(following).distinct()
-        out = with_prev.drop("_prev").join(dirty, "feature_hour", "left_semi")
-        out = out.withColumns({"day": utc_date("feature_hour"), "hour": F.date_format("feature_hour", "HH")})
-        replace_partitions(out.select(*H.FEATURE_COLUMNS, "day", "hour"), features_path, ["day", "hour"])
+        ).select("hour_ts")
+        dirty = touched.select("hour_ts").union(following).distinct().persist()
+        try:
+            needs = order.where(F.col("_n") == 1).join(dirty, "hour_ts", "left_semi").select("cow_id")
+            earlier = None if needs.isEmpty() else _last_hour_before(hourly, first_day, needs)
+            features = H.flag_hours(with_herd_means(recent), earlier)
+            out = features.join(dirty.select(F.col("hour_ts").alias("feature_hour")), "feature_hour", "left_semi")
+            out = out.withColumns({"day": utc_date("feature_hour"), "hour": F.date_format("feature_hour", "HH")})
+            replace_partitions(out.select(*H.FEATURE_COLUMNS, "day", "hour"), features_path, ["day", "hour"])
+        finally:
+            dirty.unpersist()
     finally:
         touched.unpersist()
 
 
-def start_incremental_features(readings_stream: DataFrame, partials_path: str, hourly_path: str, features_path: str, checkpoint: str, available_now: bool = True, every: str = "1 hour") -> StreamingQuery:
+def start_incremental_features(
+    readings_stream: DataFrame,
+    partials_path: str,
+    hourly_path: str,
+    features_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    every: str = "1 hour",
+    lookback_days: int = 1,
+) -> StreamingQuery:
     """Keep the health feature table current; late readings rewrite the hours they affect."""
     return start(
         readings_stream,
-        lambda df, bid: refresh_features(df, bid, partials_path, hourly_path, features_path),
+        lambda df, bid: refresh_features(df, bid, partials_path, hourly_path, features_path, lookback_days),
         checkpoint,
         available_now,
         every,
