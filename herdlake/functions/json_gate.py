@@ -63,7 +63,9 @@ def object_map(text) -> Column:
 
 def single_value(text) -> Column:
     """True when the text holds exactly one JSON value and nothing after it."""
-    neutral = F.regexp_replace(_col(text), _NON_FINITE, "null")
+    t = _col(text)
+    has_literal = t.contains("NaN") | t.contains("Infinity")
+    neutral = F.when(has_literal, F.regexp_replace(t, _NON_FINITE, "null")).otherwise(t)
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), neutral, F.lit("]"))) == 1, F.lit(False))
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from herdlake.functions import json_gate as J
 from herdlake.functions.time import parse_utc, utc_date
-from herdlake.schema import LANDED_SUFFIX
+from herdlake.operators.partitioning import spread
+from herdlake.schema import LANDED_SUFFIX, REQUIRED_LINE_KEYS
 
 LOADED_COLUMNS = [
     "path",
@@ -44,35 +45,47 @@ def with_suffix(df: DataFrame, suffix: str = LANDED_SUFFIX) -> DataFrame:
 def line_validation(lines: DataFrame, suffix: str = LANDED_SUFFIX) -> DataFrame:
     """One verdict per landed line: valid, reason (``invalid_json`` or ``missing:<key>``), missing key count."""
     v = J.line_verdict("line")
-    return with_suffix(lines, suffix).select(
+    return spread(with_suffix(lines, suffix)).select(
         "path", "line_number", v["valid"].alias("valid"), v["reason"].alias("reason"), v["missing_keys"].alias("missing_keys")
     )
 
 
+# Reasons a line can fail, coded so that (line_number, reason) packs into one long.
+LINE_REASONS = [J.LINE_INVALID_JSON] + [f"missing:{k}" for k in REQUIRED_LINE_KEYS]
+_REASON_SLOTS = 16
+
+
 def landing_validation(files: DataFrame, lines: DataFrame, suffix: str = LANDED_SUFFIX) -> DataFrame:
     """One verdict per batch file: line count, bad-line count, validity, first bad line and its reason.
 
     Lines are reduced to one row per file before the join (files hold at most
-    a few thousand lines), and the first bad line is a ``min`` over
-    (line_number, reason) structs, so no per-file sort or collect is needed.
+    a few thousand lines). The first bad line and its reason are packed into
+    one long (``line_number * 16 + reason code``) whose minimum is taken, so
+    the reduction is a plain hash aggregate with no per-file sort or collect.
     """
     checked = line_validation(lines, suffix)
+    code = F.array_position(F.array(*[F.lit(r) for r in LINE_REASONS]), F.col("reason")) - 1
+    packed = F.when(~F.col("valid"), F.col("line_number") * F.lit(_REASON_SLOTS) + code)
     per_file = checked.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(~F.col("valid")).alias("bad_lines"),
-        F.min(F.when(~F.col("valid"), F.struct("line_number", "reason"))).alias("_first"),
+        F.min(packed).alias("_first"),
     )
     listed = with_suffix(files, suffix).select("path")
     joined = listed.join(per_file, "path", "left")
     lines_col = F.coalesce(F.col("lines"), F.lit(0)).cast("long")
     bad_col = F.coalesce(F.col("bad_lines"), F.lit(0)).cast("long")
+    reasons = F.array(*[F.lit(r) for r in LINE_REASONS])
     return joined.select(
         "path",
         (bad_col == 0).alias("valid"),
         lines_col.alias("lines"),
         bad_col.alias("bad_lines"),
-        F.col("_first.line_number").alias("first_bad_line"),
-        F.col("_first.reason").alias("first_reason"),
+        F.floor(F.col("_first") / F.lit(_REASON_SLOTS)).cast("long").alias("first_bad_line"),
+        F.when(
+            F.col("_first").isNotNull(),
+            F.element_at(reasons, (F.col("_first") % F.lit(_REASON_SLOTS) + 1).cast("int")),
+        ).alias("first_reason"),
     )
 
 
@@ -84,7 +97,7 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     read as ``YYYY-MM-DD HH:MM:SS`` in UTC, else null; ``day`` is its UTC date.
     """
     r = J.typed_reading(F.col("line"))
-    parsed = lines.select("path", "line_number", "line", J.is_json_object(F.col("line")).alias("_is_object"), r.alias("r"))
+    parsed = spread(lines).select("path", "line_number", "line", J.is_json_object(F.col("line")).alias("_is_object"), r.alias("r"))
     typed = {c: F.col(f"r.{c}") for c in LOADED_COLUMNS if c not in ("path", "line_number", "hour_ts", "day")}
     hour = parse_utc(F.col("r.hour_ts"))
     return parsed.select(

@@ -104,6 +104,8 @@ def test_bounded_ingest_takes_first_accepted(spark, messages, n):
     typed = I.typed_accepted(I.decode_messages(messages))
     got = sorted((r.partition, r.offset) for r in I.first_accepted(typed, n, bucket_size=13).collect())
     assert got == accepted[:n]
+    whole = I.bounded_ingest(messages, n, bucket_size=13).select("partition", "offset").collect()
+    assert sorted((r.partition, r.offset) for r in whole) == accepted[:n]
 
 
 def python_line_reason(line):
