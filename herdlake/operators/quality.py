@@ -135,3 +135,24 @@ def approx_median_impute(readings: DataFrame, accuracy: int = 10000) -> DataFram
     for m in METRICS:
         wide = wide.withColumn(f"{m}__missing", F.col(f"{m}__rows") - F.col(f"{m}__present"))
     return _stack_metrics(wide, [], ["present", "missing", "fill_value"])
+
+
+def collar_mismatch_report(readings: DataFrame) -> DataFrame:
+    """Per cow and UTC day: readings, readings whose collar id differs from the cow id, and those collars.
+
+    A collar reporting under another cow's id points at a swapped or
+    reassigned collar. Rows lacking either id or ``hour_ts`` are left out.
+    Only cow-days with at least one mismatch are listed; the collar list is
+    the distinct mismatching collar ids, sorted (bounded by the collars worn
+    by one cow in one day).
+    """
+    rows = readings.where(
+        F.col("cow_id").isNotNull() & F.col("sensor_id_transformed").isNotNull() & F.col("hour_ts").isNotNull()
+    )
+    other = F.col("sensor_id_transformed") != F.col("cow_id")
+    per_day = rows.groupBy("cow_id", utc_date("hour_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(other).alias("mismatched_readings"),
+        F.array_sort(F.collect_set(F.when(other, F.col("sensor_id_transformed")))).alias("other_collars"),
+    )
+    return per_day.where(F.col("mismatched_readings") > 0)

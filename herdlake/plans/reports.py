@@ -56,6 +56,11 @@ def approx_median_impute(spark: SparkSession, folder: str) -> DataFrame:
     return Q.approx_median_impute(_readings(spark, folder))
 
 
+def collar_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cow-days with readings from a collar registered to another id."""
+    return Q.collar_mismatch_report(_readings(spark, folder))
+
+
 def health_status_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cows per hour in each health status."""
     return S.health_status_hourly_counts(_features(spark, folder))

@@ -39,6 +39,12 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _same(a, b, tol: float) -> bool:
+    if hasattr(a, "tolist"):
+        a = a.tolist()
+    if hasattr(b, "tolist"):
+        b = b.tolist()
+    if isinstance(a, (list, tuple)) or isinstance(b, (list, tuple)):
+        return list(a) == list(b)
     if a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT:
         return b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT or (pd.isna(b))
     if pd.isna(a) if not isinstance(a, (list, tuple)) else False:

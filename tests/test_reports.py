@@ -6,6 +6,7 @@ from tests.helpers import assert_frames_match, duck
 
 CASES = [
     ("readings_completeness", ["day"]),
+    ("collar_mismatch_report", ["cow_id", "day"]),
     ("duplicate_readings", None),
     ("hour_stamp_mismatches", None),
     ("hourly_herd_coverage", ["hour_ts"]),
