@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from herdlake.operators import health as H
 from herdlake.operators import monitoring as M
@@ -11,6 +12,7 @@ from herdlake.operators import rollups as R
 from herdlake.operators import summaries as S
 from herdlake.operators import training as T
 from herdlake.sources.tables import read_table
+from herdlake.plans.models import export_predictions
 
 
 def _readings(spark, folder):
@@ -105,3 +107,13 @@ def yield_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_export(spark: SparkSession, folder: str, model: str = "cow_health") -> DataFrame:
     """One model's stored predictions as export records."""
     return M.prediction_export(read_table(spark, folder, "model_predictions"), model)
+
+
+def run_prediction_export(spark: SparkSession, folder: str, path: str, model: str = "cow_health") -> DataFrame:
+    """Write one model's stored predictions as NDJSON, one folder per prediction day.
+
+    A rerun replaces the folders of the days it writes and leaves other days.
+    """
+    rows = M.distinct_predictions(read_table(spark, folder, "model_predictions").where(F.col("model") == model))
+    export_predictions(rows.drop("model"), path)
+    return spark.read.json(path)
