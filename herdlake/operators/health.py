@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdlake.operators.partitioning import materialize
 from herdlake.operators.rollups import HERD_NAMES, HOURLY_MEANS, hourly_rollup, with_herd_means
 from herdlake.schema import (
     ACTIVITY_SHARE,
@@ -133,7 +134,7 @@ def flag_hours(cow_vs_herd: DataFrame, earlier: DataFrame | None = None) -> Data
 
 
 def health_features_from_hourly(hourly: DataFrame) -> DataFrame:
-    """The feature table from an hourly rollup: one row per observed cow-hour."""
+    """The feature table from a stored or materialized hourly rollup: one row per observed cow-hour."""
     return flag_hours(with_herd_means(hourly))
 
 
@@ -141,7 +142,10 @@ def health_features(readings: DataFrame) -> DataFrame:
     """Each cow's hourly means, five anomaly flags and health label, hour by hour.
 
     Plan: one scan (pruned, null filters pushed) -> partial aggregate ->
-    shuffle by (cow, hour) -> final aggregate -> shuffle by hour -> herd mean
-    window -> shuffle by cow -> one sort -> previous-hour window -> project.
+    shuffle by (cow, hour) -> final aggregate, written once to the checkpoint
+    folder -> herd group-by with partial aggregation -> join on the hour
+    (broadcast at run time) -> shuffle by cow -> one sort -> previous-hour
+    window -> project. No step puts a whole hour or a whole cow's readings in
+    one task: a cow has at most one row per hour after the rollup.
     """
-    return health_features_from_hourly(hourly_rollup(readings))
+    return health_features_from_hourly(materialize(hourly_rollup(readings), "hourly"))

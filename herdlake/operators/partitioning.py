@@ -17,3 +17,19 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from it.
+
+    Used where one intermediate feeds several branches of a plan (the hourly
+    rollup feeds both the cow side and the herd side of the feature job): the
+    expensive scan and aggregation run once, the written table survives lost
+    executors, and the lineage is cut. Each call writes a fresh folder.
+    """
+    from herdlake.session import scratch_path
+
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -8,7 +8,7 @@ tables, so they are computed from the hourly rollup, never from raw readings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.functions.time import utc_date, utc_hour, utc_six_hour
@@ -127,16 +127,17 @@ def herd_benchmarks(hourly: DataFrame) -> DataFrame:
 def with_herd_means(hourly: DataFrame) -> DataFrame:
     """Add the herd's mean of hourly means for each cow-hour's hour.
 
-    Computed as a window average over each hour instead of an aggregate joined
-    back: the hourly rollup is then derived from one scan of the readings and
-    feeds both the cow side and the herd side without being recomputed or
-    cached. A window partition holds one row per cow reporting in that hour, so
-    its size is bounded by the herd size, not by the number of readings.
+    The herd table is a partially aggregated group-by (one small partial row
+    per task and hour, so even an hour holding a third of all cow-hours costs
+    no single task more than its share) joined back on the hour. It has one
+    row per hour, so adaptive execution broadcasts it once measured, and falls
+    back to a sort-merge join if the hour range were ever too large.
+    ``hourly`` should be a stored table or a materialized frame, since it is
+    read by both sides.
     """
-    w = Window.partitionBy("hour_ts")
-    return hourly.select("*", *[F.avg(HOURLY_MEANS[m]).over(w).alias(HERD_NAMES[m]) for m in METRICS])
+    return hourly.join(herd_benchmarks(hourly), "hour_ts", "inner")
 
 
 def cow_hour_vs_herd(hourly: DataFrame) -> DataFrame:
-    """Each cow-hour's six means beside the herd's means for the same hour."""
+    """Each cow-hour's six means beside the herd's means for the same hour (``hourly`` read twice)."""
     return with_herd_means(hourly).select("cow_id", "hour_ts", *HOURLY_MEANS.values(), *HERD_NAMES.values())

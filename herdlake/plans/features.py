@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from herdlake.functions.time import utc_date
 from herdlake.operators import health as H
 from herdlake.operators import rollups as R
+from herdlake.operators.partitioning import materialize
 from herdlake.sources.tables import read_table
 
 
@@ -36,7 +37,7 @@ def herd_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
 
 def cow_hour_vs_herd(spark: SparkSession, folder: str) -> DataFrame:
     """Each cow-hour beside the herd's means of the same hour."""
-    return R.cow_hour_vs_herd(R.hourly_rollup(readings(spark, folder)))
+    return R.cow_hour_vs_herd(materialize(R.hourly_rollup(readings(spark, folder)), "hourly"))
 
 
 def hourly_deltas(spark: SparkSession, folder: str) -> DataFrame:
