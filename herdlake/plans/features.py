@@ -54,14 +54,17 @@ def write_by_day(df: DataFrame, path: str, time_column: str, mode: str = "overwr
     """Write a table partitioned by the UTC day of ``time_column``.
 
     Overwrite is dynamic: only the days present in ``df`` are replaced, so a
-    rerun for some days leaves the other days as they are.
+    rerun for some days leaves the other days as they are. Rows are
+    rebalanced by day before writing: few files per day, while adaptive
+    execution splits a day that holds a large share of the rows over several
+    tasks instead of one.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         out = df if "day" in df.columns else df.withColumn("day", utc_date(time_column))
-        out.repartition("day").write.mode(mode).partitionBy("day").parquet(path)
+        out.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -20,9 +20,11 @@ def _features(spark, folder):
     return H.health_features(read_table(spark, folder, "readings"))
 
 
-def _save(model: PipelineModel, path: str | None) -> None:
+def _save(model: PipelineModel, path: str | None, replace: bool = False) -> None:
+    """Store a fitted model; only a job whose purpose is to refresh a stored model replaces one."""
     if path:
-        model.write().overwrite().save(path)
+        writer = model.write()
+        (writer.overwrite() if replace else writer).save(path)
 
 
 def health_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -73,7 +75,7 @@ def daily_scoring(
     when = utc_date("feature_hour")
     if retrain:
         model = MD.fit_health_model(features.where(when < F.lit(day)))
-        _save(model, model_path)
+        _save(model, model_path, replace=True)
     else:
         if not model_path:
             raise ValueError("model_path is required when retrain is false")

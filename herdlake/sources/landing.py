@@ -30,5 +30,5 @@ def read_ndjson(spark: SparkSession, uri: str, schema: StructType | str) -> Data
 
 
 def write_ndjson(df: DataFrame, uri: str) -> None:
-    """Overwrite ``uri`` with one JSON object per row, null fields written out."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(uri)
+    """Write one JSON object per row to a new location ``uri``, null fields written out."""
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(uri)
