@@ -70,6 +70,26 @@ def complete_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def base_projection(readings: DataFrame) -> DataFrame:
+    """Complete readings with ``event_ts`` (reading time to whole seconds) beside the hour.
+
+    ``event_ts`` rounds the fractional epoch seconds to the nearest second,
+    halves away from zero; Spark's cast alone would truncate, hence the
+    explicit ``round``. Grouping always uses
+    the supplied ``hour_ts``, so no rollup reads ``event_ts`` and Catalyst
+    prunes it from their plans.
+    """
+    complete = readings.where(is_complete())
+    return complete.select(
+        "cow_id",
+        F.timestamp_seconds(F.round("timestamp").cast("long")).alias("event_ts"),
+        utc_hour("hour_ts").alias("hour_ts"),
+        *METRICS,
+        "is_ruminating",
+        "sensor_id_transformed",
+    )
+
+
 def hourly_rollup(readings: DataFrame) -> DataFrame:
     """One row per cow and UTC hour: six metric means, ruminating and record counts.
 
