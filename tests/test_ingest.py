@@ -203,3 +203,38 @@ def test_published_messages_round_trip(spark, data_root, scale):
         d["hour_ts"] = d["hour_ts"].strftime("%Y-%m-%d %H:%M:%S") if d["hour_ts"] is not None else None
         expected.append(json.dumps(d, sort_keys=True))
     assert parsed == sorted(expected)
+
+
+def test_hand_made_messages(spark):
+    # Messages made up for the test.
+    values = [
+        b'{"cow_id": 1, "sensor_id_transformed": 1, "temperature": 104, "temperature_unit": "F", "x": [1, {"y": null}]}',
+        b'{"cow_id": 1, "sensor_id_transformed": 1, "temperature": 104, "temperature_unit": "f"}',
+        b'{"cow_id": 1, "sensor_id_transformed": 1, "temperature": null, "temperature_unit": "F"}',
+        b'{"cow_id": 1, "sensor_id_transformed": 1, "temperature_unit": "F"}',
+        b'{"cow_id": null, "sensor_id_transformed": null}',
+        b'{"cow_id": 1, "sensor_id_transformed": 1, "temperature": NaN}',
+        b'{"cow_id": 1, "sensor_id_transformed": 1} {"cow_id": 2}',
+        b'{"cow_id": 1}',
+        b"5",
+        b"null",
+        b"[1]",
+        b"{}",
+        b"",
+        None,
+    ]
+    frame = spark.createDataFrame(
+        [(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value binary"
+    )
+    triage = {r.offset: (r.status, r.reason) for r in I.message_triage(frame).collect()}
+    accepted = {o for o, (s, _) in triage.items() if s == "accepted"}
+    assert accepted == {0, 1, 4, 5}
+    assert len({triage[o][1] for o in (8, 9, 10)}) == 1
+    typed = {r.offset: r for r in I.typed_accepted(I.decode_messages(frame)).collect()}
+    assert typed[0].temperature == 40.0 and typed[0].temperature_unit == "C"
+    assert typed[1].temperature == 104.0 and typed[1].temperature_unit == "f"
+    assert typed[4].cow_id is None
+    assert typed[5].temperature != typed[5].temperature
+    decoded = I.decode_messages(frame).where("offset = 0")
+    line = json.loads(decoded.select(I.landed_text(decoded).alias("l")).first().l)
+    assert line["x"] == [1, {"y": None}] and line["temperature"] == 40.0 and line["temperature_unit"] == "C"

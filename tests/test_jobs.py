@@ -118,3 +118,20 @@ def test_models_save_and_reload(spark, data_root):
     assert PipelineModel.load(f"{root}/yield") is not None
     daily = R.daily_rollup(R.hourly_rollup(read_table(spark, folder, "readings")))
     assert daily.count() > 0
+
+
+def test_model_quality_laws(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    feats = H.health_features(read_table(spark, folder, "readings"))
+    from herdlake.operators import models as MD
+    from herdlake.operators import training as T
+
+    train, _, _ = MD.split_last_day(feats, "feature_hour")
+    health = models.health_classifier(spark, folder).toPandas()
+    majority = train.groupBy("health_status").count().orderBy(F.desc("count")).first()["count"] / train.count()
+    assert (health.health_status == health.predicted_label).mean() > majority
+    pairs = T.next_day_yield_pairs(R.daily_rollup(R.hourly_rollup(read_table(spark, folder, "readings"))))
+    ptrain, _, _ = MD.split_last_day(pairs, "day", as_date=True)
+    mean_target = ptrain.agg(F.avg("next_day_milk_yield")).first()[0]
+    yields = models.milk_yield_forecast(spark, folder).toPandas()
+    assert (yields.predicted_yield - yields.next_day_milk_yield).abs().mean() < (mean_target - yields.next_day_milk_yield).abs().mean()
