@@ -48,3 +48,27 @@ def cow_health_summary(features: DataFrame) -> DataFrame:
         F.min("feature_hour").alias("first_hour"),
         F.max("feature_hour").alias("last_hour"),
     )
+
+
+def at_risk_streaks(features: DataFrame, min_hours: int = 3) -> DataFrame:
+    """Runs of at least ``min_hours`` consecutive observed cow-hours that are not healthy.
+
+    "Consecutive" follows the cow's observed hours, as the sudden-drop flag
+    does: a gap without readings does not end a run. Each run is an island
+    found by the difference of two row numbers per cow, so the work is one
+    sort of each cow's hourly rows. ``at_risk_hours`` counts the run's hours
+    labelled at-risk (the rest are unwell).
+    """
+    w = Window.partitionBy("cow_id").orderBy("feature_hour")
+    sick = F.col("health_status") != F.lit(HEALTHY)
+    ws = Window.partitionBy("cow_id", "_sick").orderBy("feature_hour")
+    marked = features.select("cow_id", "feature_hour", "health_status", sick.alias("_sick")).withColumn(
+        "_island", F.row_number().over(w) - F.row_number().over(ws)
+    )
+    runs = marked.where("_sick").groupBy("cow_id", "_island").agg(
+        F.min("feature_hour").alias("start_hour"),
+        F.max("feature_hour").alias("end_hour"),
+        F.count(F.lit(1)).alias("hours"),
+        F.count_if(F.col("health_status") == AT_RISK).alias("at_risk_hours"),
+    )
+    return runs.where(F.col("hours") >= min_hours).select("cow_id", "start_hour", "end_hour", "hours", "at_risk_hours")

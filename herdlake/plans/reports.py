@@ -78,6 +78,11 @@ def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return S.status_transitions(_features(spark, folder))
 
 
+def at_risk_streaks(spark: SparkSession, folder: str, min_hours: int = 3) -> DataFrame:
+    """Runs of consecutive observed cow-hours that are not healthy, for herd alerts."""
+    return S.at_risk_streaks(_features(spark, folder), min_hours)
+
+
 def cow_health_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each cow's hours by health status."""
     return S.cow_health_summary(_features(spark, folder))

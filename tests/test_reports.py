@@ -14,6 +14,7 @@ CASES = [
     ("daily_flag_counts", ["day"]),
     ("status_transitions", ["cow_id", "feature_hour"]),
     ("cow_health_summary", ["cow_id"]),
+    ("at_risk_streaks", ["cow_id", "start_hour"]),
     ("next_day_yield_pairs", ["cow_id", "day"]),
     ("fertility_training_rows", ["cow_id", "feature_hour"]),
     ("prediction_drift", ["model", "current_time"]),
