@@ -9,7 +9,8 @@ three cheap checks are combined:
 * ``from_json`` to ``map<string,string>`` with single quotes disabled: null
   unless the text starts with a well-formed JSON object;
 * ``json_array_length('[' || text || ']') = 1`` on the text with bare
-  non-finite literals swapped for ``null``: exactly one value, nothing after;
+  non-finite literals swapped for ``null`` (plus a ``{"v": text}`` parse for
+  texts containing ``]``): exactly one value, nothing after;
 * the key set of the parsed map, for required-key tests (a missing key is not
   the same as a null value).
 
@@ -62,11 +63,20 @@ def object_map(text) -> Column:
 
 
 def single_value(text) -> Column:
-    """True when the text holds exactly one JSON value and nothing after it."""
+    """True when the text holds exactly one JSON value and nothing after it.
+
+    Spark's JSON reader stops after the first complete value, so each wrapper
+    alone can be closed early by crafted trailing text: ``[text]`` by text
+    that goes on with ``]``, ``{"v": text}`` by text that goes on with ``}``.
+    No trailing text can close both, so texts containing ``]`` must pass the
+    second wrapper as well; other texts need only the first.
+    """
     t = _col(text)
     has_literal = t.contains("NaN") | t.contains("Infinity")
     neutral = F.when(has_literal, F.regexp_replace(t, _NON_FINITE, "null")).otherwise(t)
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), neutral, F.lit("]"))) == 1, F.lit(False))
+    in_array = F.json_array_length(F.concat(F.lit("["), neutral, F.lit("]"))) == 1
+    in_object = F.from_json(F.concat(F.lit('{"v":'), neutral, F.lit("}")), "map<string,string>", STRICT_JSON_OPTIONS).isNotNull()
+    return F.coalesce(in_array & (~neutral.contains("]") | in_object), F.lit(False))
 
 
 def typed_reading(text) -> Column:

@@ -238,3 +238,24 @@ def test_hand_made_messages(spark):
     decoded = I.decode_messages(frame).where("offset = 0")
     line = json.loads(decoded.select(I.landed_text(decoded).alias("l")).first().l)
     assert line["x"] == [1, {"y": None}] and line["temperature"] == 40.0 and line["temperature_unit"] == "C"
+
+
+
+def test_trailing_text_that_closes_a_wrapper_is_rejected(spark):
+    # Messages made up for the test: each holds one object followed by more text.
+    values = [
+        b'{"cow_id": 1, "sensor_id_transformed": 2}]',
+        b'{"cow_id": 1, "sensor_id_transformed": 2}], {"b": 2}',
+        b'{"cow_id": 1, "sensor_id_transformed": 2}}, "x": 2',
+        b'{"cow_id": 1, "sensor_id_transformed": 2, "n": NaN} ]',
+        b'{"cow_id": 1, "sensor_id_transformed": 2, "note": "a]b}"}',
+    ]
+    frame = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value binary")
+    got = {r.offset: r.status for r in I.message_triage(frame).collect()}
+    expected = {i: ("accepted" if python_verdict(v) is not None else "rejected") for i, v in enumerate(values)}
+    assert got == expected
+    lines = spark.createDataFrame(
+        [("a.ndjson", i + 1, v.decode()) for i, v in enumerate(values)], "path string, line_number long, line string"
+    )
+    reasons = {r.line_number: r.reason for r in L.line_validation(lines).collect()}
+    assert [reasons[i + 1] == "invalid_json" for i in range(4)] == [True] * 4
