@@ -76,7 +76,8 @@ def single_value(text) -> Column:
     neutral = F.when(has_literal, F.regexp_replace(t, _NON_FINITE, "null")).otherwise(t)
     in_array = F.json_array_length(F.concat(F.lit("["), neutral, F.lit("]"))) == 1
     in_object = F.from_json(F.concat(F.lit('{"v":'), neutral, F.lit("}")), "map<string,string>", STRICT_JSON_OPTIONS).isNotNull()
-    return F.coalesce(in_array & (~neutral.contains("]") | in_object), F.lit(False))
+    checked = F.when(neutral.contains("]"), in_array & in_object).otherwise(in_array)
+    return F.coalesce(checked, F.lit(False))
 
 
 def typed_reading(text) -> Column:
