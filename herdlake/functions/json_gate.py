@@ -1,15 +1,15 @@
 """Strict JSON checks for topic messages and landed lines, as Column expressions.
 
 A text is accepted as a record when it is exactly one JSON object written
-with double quotes and nothing after it. Bare ``NaN`` (and ``Infinity``) are
-allowed and mean the IEEE values; a repeated key keeps its last value. Spark's
+with double quotes and nothing after it. Bare ``NaN`` is allowed and means
+the IEEE value; other non-finite numbers are not JSON. A repeated key keeps its last value. Spark's
 JSON reader alone is more lenient than that (it ignores trailing text), so
 three cheap checks are combined:
 
 * ``from_json`` to ``map<string,string>`` with single quotes disabled: null
   unless the text starts with a well-formed JSON object;
 * ``json_array_length('[' || text || ']') = 1`` on the text with bare
-  non-finite literals swapped for ``null`` (plus a ``{"v": text}`` parse for
+  ``NaN`` swapped for ``null`` (plus a ``{"v": text}`` parse for
   texts containing ``]``): exactly one value, nothing after;
 * the key set of the parsed map, for required-key tests (a missing key is not
   the same as a null value).
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from herdlake.schema import IDENTITY_KEYS, READING_JSON_SCHEMA, REQUIRED_LINE_KEYS
 
@@ -33,6 +34,14 @@ STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# Types of a JSON value that each column type takes, as Spark names them.
+JSON_TYPES = {
+    T.LongType(): "^BIGINT$",
+    T.DoubleType(): "^(BIGINT|DOUBLE|DECIMAL.*)$",
+    T.StringType(): "^STRING$",
+    T.BooleanType(): "^BOOLEAN$",
+}
+
 # Reasons a topic message is turned away, one per failed check.
 REASON_NULL = "null_value"
 REASON_EMPTY = "empty_value"
@@ -45,7 +54,7 @@ REASON_NO_TEMPERATURE = "fahrenheit_without_temperature"
 # Reason for landed lines that are not one JSON object (blank, cut off, null, 5 ...).
 LINE_INVALID_JSON = "invalid_json"
 
-_NON_FINITE = r"-?\bInfinity\b|\bNaN\b"
+_NAN = r"\bNaN\b"
 
 
 def _col(c) -> Column:
@@ -72,8 +81,7 @@ def single_value(text) -> Column:
     second wrapper as well; other texts need only the first.
     """
     t = _col(text)
-    has_literal = t.contains("NaN") | t.contains("Infinity")
-    neutral = F.when(has_literal, F.regexp_replace(t, _NON_FINITE, "null")).otherwise(t)
+    neutral = F.when(t.contains("NaN"), F.regexp_replace(t, _NAN, "null")).otherwise(t)
     in_array = F.json_array_length(F.concat(F.lit("["), neutral, F.lit("]"))) == 1
     in_object = F.from_json(F.concat(F.lit('{"v":'), neutral, F.lit("}")), "map<string,string>", STRICT_JSON_OPTIONS).isNotNull()
     checked = F.when(neutral.contains("]"), in_array & in_object).otherwise(in_array)
@@ -82,7 +90,16 @@ def single_value(text) -> Column:
 
 def typed_reading(text) -> Column:
     """The reading's fields typed by JSON type; a missing key or a value of another type gives null."""
-    return F.from_json(_col(text), READING_JSON_SCHEMA, STRICT_JSON_OPTIONS)
+    fields = READING_JSON_SCHEMA.fields
+    raw = F.from_json(_col(text), ", ".join(f"`{f.name}` variant" for f in fields), STRICT_JSON_OPTIONS)
+
+    def typed(record: Column, field: T.StructField) -> Column:
+        kind = F.schema_of_variant(record[field.name])
+        value = F.try_variant_get(record[field.name], "$", field.dataType.simpleString())
+        return F.when(kind.rlike(JSON_TYPES[field.dataType]), value).alias(field.name)
+
+    # The array binds the parsed record, so that it is parsed once for all fields.
+    return F.transform(F.array(raw), lambda record: F.struct(*[typed(record, f) for f in fields]))[0]
 
 
 def is_json_object(text) -> Column:

@@ -41,25 +41,36 @@ def epoch_seconds_to_ts(seconds) -> Column:
     return F.timestamp_micros(F.floor(_col(seconds) * F.lit(1_000_000)).cast("long"))
 
 
+LAST_SECOND = 9.2e12  # about the last one that a timestamp can hold
+
+
 def epoch_seconds_hour(seconds) -> Column:
-    """Fractional epoch seconds floored to the UTC hour, as a timestamp."""
-    return F.timestamp_seconds((F.floor(_col(seconds) / F.lit(HOUR_SECONDS)) * F.lit(HOUR_SECONDS)).cast("long"))
+    """Fractional epoch seconds floored to the UTC hour, as a timestamp; null where no timestamp can hold it."""
+    s = _col(seconds)
+    hour = F.floor(s / F.lit(HOUR_SECONDS)) * F.lit(HOUR_SECONDS)
+    return F.when(F.abs(s) < F.lit(LAST_SECOND), F.timestamp_seconds(hour.cast("long")))
+
+
+# Text is read and written as UTC wall-clock time whatever the session's zone: a
+# timestamp without a zone has the same text everywhere.
 
 
-# Text conversions below read and write wall-clock time in the session zone,
-# which the jobs run in UTC (see ``herdlake.session.JOB_CONF``).
+def wall_clock(ts) -> Column:
+    """A timestamp's UTC wall-clock time, as a timestamp without a zone."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return start + F.make_dt_interval(secs=(F.unix_micros(_col(ts)) / F.lit(1_000_000)).cast("decimal(18,6)"))
 
 
 def iso_utc(ts) -> Column:
     """A timestamp as ``YYYY-MM-DDTHH:MM:SSZ``, fractions of a second dropped."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return F.date_format(wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
 
 def utc_text(ts, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format a timestamp as wall-clock text."""
-    return F.date_format(_col(ts), pattern)
+    """Format a timestamp as UTC wall-clock text."""
+    return F.date_format(wall_clock(ts), pattern)
 
 
 def parse_utc(text, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Parse wall-clock text to a timestamp, null when it does not match the pattern."""
-    return F.try_to_timestamp(_col(text), F.lit(pattern))
+    """Parse UTC wall-clock text to a timestamp, null when it does not match the pattern."""
+    return F.try_to_timestamp(F.concat(_col(text), F.lit(" +0000")), F.lit(pattern + " Z"))

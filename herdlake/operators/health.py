@@ -91,26 +91,25 @@ def hourly_deltas(hourly: DataFrame) -> DataFrame:
     )
 
 
-def flag_hours(cow_vs_herd: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def heart_rate_and_rumination() -> Column:
+    """The two means whose sudden drop raises a flag."""
+    return F.struct(F.col(HOURLY_MEANS["heart_rate"]).alias("hr"), F.col(HOURLY_MEANS["rumination_minutes"]).alias("rum"))
+
+
+def flag_hours(cow_vs_herd: DataFrame) -> DataFrame:
     """Add the five flags and the label to cow-hours that carry their herd means.
 
-    ``earlier`` optionally gives, per cow, the heart-rate and rumination means
-    of its last hour *before* the rows at hand; it stands in for the previous
-    hour of each cow's first row (used when only recent hours are recomputed).
+    The sudden-drop flag compares with the cow's previous observed hour: the
+    one before among the rows, or what a column ``previous`` of
+    :func:`heart_rate_and_rumination` says, for rows that aren't all of a cow's hours.
     """
-    w = previous_hour_window()
-    hr, rum = HOURLY_MEANS["heart_rate"], HOURLY_MEANS["rumination_minutes"]
-    prev_hr, prev_rum = F.lag(hr).over(w), F.lag(rum).over(w)
     rows = cow_vs_herd
-    if earlier is not None:
-        rows = rows.join(earlier.select("cow_id", F.col(hr).alias("_e_hr"), F.col(rum).alias("_e_rum")), "cow_id", "left")
-        first = F.row_number().over(w) == 1
-        prev_hr = F.when(first, F.col("_e_hr")).otherwise(prev_hr)
-        prev_rum = F.when(first, F.col("_e_rum")).otherwise(prev_rum)
+    if "previous" not in rows.columns:
+        rows = rows.withColumn("previous", F.lag(heart_rate_and_rumination()).over(previous_hour_window()))
     with_changes = rows.select(
         "*",
-        (F.col(hr) - prev_hr).alias("_hr_change"),
-        (F.col(rum) - prev_rum).alias("_rum_change"),
+        (F.col(HOURLY_MEANS["heart_rate"]) - F.col("previous.hr")).alias("_hr_change"),
+        (F.col(HOURLY_MEANS["rumination_minutes"]) - F.col("previous.rum")).alias("_rum_change"),
     )
     avg = {m: F.col(c) for m, c in HOURLY_MEANS.items()}
     herd = {m: F.col(c) for m, c in HERD_NAMES.items()}

@@ -51,8 +51,7 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
 
 def hour_stamp_mismatches(readings: DataFrame) -> DataFrame:
     """Readings whose supplied ``hour_ts`` is not exactly the UTC hour of their ``timestamp``."""
-    finite = ~F.isnan("timestamp") & (F.abs(F.col("timestamp")) < F.lit(1e12))
-    reading_hour = F.when(finite, epoch_seconds_hour("timestamp"))
+    reading_hour = epoch_seconds_hour("timestamp")
     rows = readings.where(F.col("timestamp").isNotNull() & F.col("hour_ts").isNotNull()).select(
         "cow_id", "timestamp", "hour_ts", reading_hour.alias("reading_hour")
     )

@@ -72,3 +72,22 @@ def at_risk_streaks(features: DataFrame, min_hours: int = 3) -> DataFrame:
         F.count_if(F.col("health_status") == AT_RISK).alias("at_risk_hours"),
     )
     return runs.where(F.col("hours") >= min_hours).select("cow_id", "start_hour", "end_hour", "hours", "at_risk_hours")
+
+
+def heat_stress_hours(features: DataFrame, threshold: float = 94) -> DataFrame:
+    """Hours whose temperature-humidity index, from the herd's own means, exceeds ``threshold``, with the fever share.
+
+    NaN values are left out of the means; hours without any temperature or humidity give no row. The
+    threshold is for body temperature, not for air.
+    """
+    hours = features.groupBy("feature_hour").agg(
+        *[F.avg(F.when(~F.isnan(c), F.col(c))).alias("herd_" + c) for c in ("avg_temperature", "avg_humidity")],
+        F.count("*").alias("cows"),
+        F.count_if("temp_flag").alias("fever_cows"),
+    )
+    t, h = F.col("herd_avg_temperature"), F.col("herd_avg_humidity")
+    index = (1.8 * t + 32) - (0.55 - 0.0055 * h) * (1.8 * t - 26)
+    hours = hours.withColumn("stress_index", index).withColumn("fever_share", F.col("fever_cows") / F.col("cows"))
+    return hours.where(F.col("stress_index") > threshold).select(
+        "feature_hour", "herd_avg_temperature", "herd_avg_humidity", "stress_index", "cows", "fever_cows", "fever_share"
+    )

@@ -59,14 +59,8 @@ def write_by_day(df: DataFrame, path: str, time_column: str, mode: str = "overwr
     execution splits a day that holds a large share of the rows over several
     tasks instead of one.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out = df if "day" in df.columns else df.withColumn("day", utc_date(time_column))
-        out.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    out = df if "day" in df.columns else df.withColumn("day", utc_date(time_column))
+    out.hint("rebalance", "day").write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 def write_hourly_table(hourly: DataFrame, path: str) -> None:

@@ -1,4 +1,4 @@
-"""Model jobs: train, hold out the last day, score, and the daily scoring run."""
+"""Model jobs: train, hold out the last days, score, and the daily scoring run."""
 
 from __future__ import annotations
 
@@ -8,16 +8,18 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdlake.functions.time import iso_utc, utc_date
+from herdlake.functions.time import iso_utc, utc_date, utc_text
 from herdlake.operators import health as H
 from herdlake.operators import models as MD
 from herdlake.operators import rollups as R
 from herdlake.operators import training as T
+from herdlake.operators.partitioning import materialize
 from herdlake.sources.tables import read_table
 
 
 def _features(spark, folder):
-    return H.health_features(read_table(spark, folder, "readings"))
+    """Feature rows, stored: fitting and scoring read them many times."""
+    return materialize(H.health_features(read_table(spark, folder, "readings")), "features")
 
 
 def _save(model: PipelineModel, path: str | None, replace: bool = False) -> None:
@@ -28,23 +30,25 @@ def _save(model: PipelineModel, path: str | None, replace: bool = False) -> None
 
 
 def health_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Random-forest health labels for the held-out last day, beside the true labels."""
+    """Random-forest health labels for the held-out days, beside the true labels."""
     out, model = MD.health_classifier(_features(spark, folder))
     _save(model, model_path)
     return out
 
 
 def milk_yield_forecast(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Random-forest next-day milk yield for the held-out last day of pairs."""
-    daily = R.daily_rollup(R.hourly_rollup(read_table(spark, folder, "readings")))
-    out, model = MD.milk_yield_forecast(T.next_day_yield_pairs(daily))
+    """Random-forest next-day milk yield for the held-out pairs."""
+    hourly = materialize(R.hourly_rollup(read_table(spark, folder, "readings")), "hourly")
+    pairs = materialize(T.next_day_yield_pairs(R.daily_rollup(hourly)), "yield-pairs")
+    out, model = MD.milk_yield_forecast(pairs, MD.last_full_day(hourly, "hour_ts"))
     _save(model, model_path)
     return out
 
 
 def fertility_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Gradient-boosted fertility labels for the held-out last day of labelled hours."""
-    rows = T.fertility_training_rows(_features(spark, folder), read_table(spark, folder, "fertility_labels"))
+    features = H.health_features(read_table(spark, folder, "readings"))
+    rows = materialize(T.fertility_training_rows(features, read_table(spark, folder, "fertility_labels")), "labelled-hours")
     out, model = MD.fertility_classifier(rows)
     _save(model, model_path)
     return out
@@ -71,7 +75,7 @@ def daily_scoring(
     """
     features = _features(spark, folder)
     day = day or features.agg(F.max(utc_date("feature_hour"))).first()[0]
-    prediction_time = prediction_time or dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+    prediction_time = prediction_time or dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
     when = utc_date("feature_hour")
     if retrain:
         model = MD.fit_health_model(features.where(when < F.lit(day)))
@@ -90,30 +94,18 @@ def daily_scoring(
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
     """Append to the prediction table, replacing any earlier rows of the same prediction time."""
-    spark = predictions.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        run = F.date_format("prediction_time", "yyyyMMdd'T'HHmmss")
-        predictions.withColumn("run", run).write.mode("overwrite").partitionBy("run").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    run = utc_text("prediction_time", "yyyyMMdd'T'HHmmss")
+    predictions.withColumn("run", run).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path)
 
 
 def export_predictions(predictions: DataFrame, path: str) -> None:
     """NDJSON records with ISO-8601 UTC times, one folder per prediction day, replaced on rerun."""
-    spark = predictions.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out = predictions.select(
-            "cow_id",
-            iso_utc("feature_hour").alias("feature_hour"),
-            "predicted_label",
-            *([F.col("predicted_value")] if "predicted_value" in predictions.columns else []),
-            iso_utc("prediction_time").alias("prediction_time"),
-            utc_date("prediction_time").cast("string").alias("prediction_day"),
-        )
-        out.write.mode("overwrite").partitionBy("prediction_day").option("ignoreNullFields", "false").json(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    out = predictions.select(
+        "cow_id",
+        iso_utc("feature_hour").alias("feature_hour"),
+        "predicted_label",
+        *([F.col("predicted_value")] if "predicted_value" in predictions.columns else []),
+        iso_utc("prediction_time").alias("prediction_time"),
+        utc_date("prediction_time").cast("string").alias("prediction_day"),
+    )
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("prediction_day").option("ignoreNullFields", "false").json(path)

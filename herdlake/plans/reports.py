@@ -73,6 +73,11 @@ def daily_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
     return S.daily_flag_counts(_features(spark, folder))
 
 
+def heat_stress_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of heat stress in the herd, with the share of cows in fever."""
+    return S.heat_stress_hours(_features(spark, folder))
+
+
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Cow-hours whose health status changed since the previous observed hour."""
     return S.status_transitions(_features(spark, folder))

@@ -24,6 +24,21 @@ def read_landed_folder(spark: SparkSession, root: str, suffix: str = LANDED_SUFF
     return files_to_lines(files)
 
 
+def list_landed_folder(spark: SparkSession, root: str, suffix: str = LANDED_SUFFIX) -> DataFrame:
+    """``path`` and ``size_bytes`` of every batch file under ``root``, empty ones included; contents aren't read.
+
+    Spark's readers pass over empty files, so those are taken from the storage's own listing.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", f"*{suffix}").load(root)
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    listing, empty = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True), []
+    while listing.hasNext():
+        file = listing.next()
+        if file.getLen() == 0 and file.getPath().getName().endswith(suffix):
+            empty.append((file.getPath().toString(), 0))
+    return files.select("path", F.col("length").alias("size_bytes")).union(spark.createDataFrame(empty, "path string, size_bytes long"))
+
+
 def read_ndjson(spark: SparkSession, uri: str, schema: StructType | str) -> DataFrame:
     """One JSON object per line with a declared schema (no inference pass over the data)."""
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(uri)

@@ -17,11 +17,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the files of one table as a stream, in arrival (file) order.
 
-    The table's schema is taken from the files once; new files that match
-    ``<name>.parquet`` (or a ``<name>.parquet`` folder) are picked up as they land.
+    The table may be one file or a folder of files. Its schema is taken from
+    the files once; new files of a folder are picked up as they land.
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A stream can only be pointed at a single file by a pattern that matches it.
+    return reader.parquet(path[:-1] + f"[{path[-1]}]")

@@ -2,29 +2,14 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-@contextmanager
-def dynamic_overwrite(spark: SparkSession):
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", **options) -> None:
     """Write ``df`` replacing only the partitions it contains."""
-    with dynamic_overwrite(df.sparkSession):
-        writer = df.write.mode("overwrite").partitionBy(*partition_by)
-        for k, v in options.items():
-            writer = writer.option(k, v)
-        writer.format(fmt).save(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer.options(**options).format(fmt).save(path)
 
 
 def read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:

@@ -5,7 +5,7 @@ and offset): ``topic_stream`` reads a live topic; ``stream_table`` in
 ``herdlake.sources.tables`` replays stored topic records. Each micro-batch
 is decoded once and written to three places, all keyed by the micro-batch id:
 
-* accepted records as NDJSON text under ``<landing>/<YYYY-MM-DD_HH-MM>/batch-<id>/``
+* accepted records as ``<landing>/<YYYY-MM-DD_HH-MM>/batch-<id>/batch_<n>.ndjson``
   (the folder is the UTC flush minute, at most ``records_per_file`` lines per
   file; unknown keys and nulls are kept);
 * rejected messages with partition, offset, reason and raw value under
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from herdlake.operators import ingest as I
-from herdlake.schema import DEFAULT_TOPIC, RECORDS_PER_FILE
+from herdlake.schema import DEFAULT_TOPIC, LANDED_SUFFIX, RECORDS_PER_FILE
 from herdlake.streaming.common import read_or_none, replace_partitions, start
 
 
@@ -55,6 +55,19 @@ def _flush_minute(spark: SparkSession, landing: str, batch_id: int) -> str:
     return minute
 
 
+def name_files(spark: SparkSession, folder: str) -> None:
+    """Name the text files just written to ``folder`` ``batch_1.ndjson`` and so on, as loaders and validators expect.
+
+    A replayed batch overwrites the whole folder first, so each name is free.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    written = sorted(f.getPath().getName() for f in files.listStatus(path(folder)) if f.getPath().getName().startswith("part-"))
+    for number, name in enumerate(written, 1):
+        if not files.rename(path(folder, name), path(folder, f"batch_{number}{LANDED_SUFFIX}")):
+            raise OSError(f"{folder}/{name} can't be renamed")
+
+
 def land_batch(batch: DataFrame, batch_id: int, landing: str, quarantine: str, accepted: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Decode one micro-batch and write its landed files, quarantine rows and typed rows."""
     spark = batch.sparkSession
@@ -62,11 +75,9 @@ def land_batch(batch: DataFrame, batch_id: int, landing: str, quarantine: str, a
     try:
         minute = _flush_minute(spark, landing, batch_id)
         lines = decoded.where(F.col("status") == I.ACCEPTED).select(I.landed_text(decoded).alias("value"))
-        (
-            lines.write.mode("overwrite")
-            .option("maxRecordsPerFile", records_per_file)
-            .text(f"{landing}/{minute}/batch-{batch_id}")
-        )
+        target = f"{landing}/{minute}/batch-{batch_id}"
+        lines.write.mode("overwrite").option("maxRecordsPerFile", records_per_file).text(target)
+        name_files(spark, target)
         rejected = I.quarantine_rows(decoded).withColumn("load_batch", F.lit(batch_id).cast("long"))
         replace_partitions(rejected, quarantine, ["load_batch"])
         typed = I.typed_accepted(decoded).withColumn("load_batch", F.lit(batch_id).cast("long"))

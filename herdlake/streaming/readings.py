@@ -6,8 +6,7 @@ store, each micro-batch contributes *partial sums* per cow-hour under its own
 nothing is counted twice. The hourly table is then rebuilt only for the UTC
 days the batch touched, and the health feature table only for the hours whose
 rows can change: every row of a touched hour (its herd means moved) and each
-touched cow's next observed hour (its sudden-drop baseline moved), computed
-from the recent days only.
+touched cow's next observed hour (its sudden-drop baseline moved).
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from herdlake.functions.time import utc_date, utc_hour
+from herdlake.functions.time import utc_date, utc_text
 from herdlake.operators import health as H
 from herdlake.operators import landing as L
 from herdlake.operators.rollups import HOURLY_MEANS, complete_readings, with_herd_means
@@ -129,14 +128,36 @@ def start_hourly_rollup(readings_stream: DataFrame, partials_path: str, hourly_p
     return start(readings_stream, lambda df, bid: refresh_hourly(df, bid, partials_path, hourly_path), checkpoint, available_now)
 
 
-def _last_hour_before(hourly: DataFrame, first_day, cows: DataFrame) -> DataFrame:
-    """Per cow of ``cows``: heart-rate and rumination means of its last hour before ``first_day``."""
-    hr, rum = HOURLY_MEANS["heart_rate"], HOURLY_MEANS["rumination_minutes"]
-    older = hourly.where(F.col("day") < F.lit(first_day)).join(cows, "cow_id", "left_semi")
-    last = older.groupBy("cow_id").agg(
-        F.max_by(F.struct(F.col(hr).alias("h"), F.col(rum).alias("r")), "hour_ts").alias("_last")
-    )
-    return last.select("cow_id", F.col("_last.h").alias(hr), F.col("_last.r").alias(rum))
+def hours_to_rewrite(hourly: DataFrame, touched: DataFrame, first_day: dt.date) -> DataFrame:
+    """Hours whose feature rows change when cow-hours ``touched`` do: those, and each cow's next observed hour.
+
+    Only the key columns of the touched cows' hours from ``first_day`` on are sorted.
+    """
+    hours = hourly.where(F.col("day") >= F.lit(first_day)).select("cow_id", "hour_ts")
+    hours = hours.join(touched.select("cow_id").distinct(), "cow_id", "left_semi")
+    before = hours.select("cow_id", "hour_ts", F.lag("hour_ts").over(H.previous_hour_window()).alias("_before"))
+    after = before.join(touched.select("cow_id", F.col("hour_ts").alias("_before")), ["cow_id", "_before"], "left_semi")
+    return touched.select("hour_ts").union(after.select("hour_ts")).distinct()
+
+
+def with_previous(hourly: DataFrame, dirty: DataFrame, days: list[dt.date], lookback_days: int) -> DataFrame:
+    """All cow-hours of the ``dirty`` hours, which lie on ``days``, with the cow's previous observed hour.
+
+    That hour is looked for on the same day and ``lookback_days`` before. For cows
+    not seen then, it is taken from their older history.
+    """
+    near = {d - dt.timedelta(days=n) for d in days for n in range(lookback_days + 1)}
+    own_day = F.explode(F.transform(F.sequence(F.lit(0), F.lit(lookback_days)), lambda n: F.date_add("day", n))).alias("_day")
+    rows = hourly.where(F.col("day").isin(list(near))).select("*", own_day).where(F.col("_day").isin(days))
+    before = F.lag(H.heart_rate_and_rumination()).over(Window.partitionBy("cow_id", "_day").orderBy("hour_ts"))
+    rows = rows.withColumn("previous", before).where("day = _day").join(dirty, "hour_ts", "left_semi")
+
+    missing = rows.where("previous is null").select("cow_id", "_day").distinct()
+    older = hourly.select("cow_id", "hour_ts", F.col("day").alias("_old"), H.heart_rate_and_rumination().alias("_values"))
+    older = older.join(missing, "cow_id").where(F.col("_old") < F.date_sub("_day", lookback_days))
+    older = older.groupBy("cow_id", "_day").agg(F.max_by("_values", "hour_ts").alias("_older"))
+    rows = rows.join(older, ["cow_id", "_day"], "left")
+    return rows.withColumn("previous", F.coalesce("previous", "_older")).drop("_day", "_older", "day")
 
 
 def refresh_features(
@@ -146,11 +167,8 @@ def refresh_features(
 
     A reading for (cow, hour) moves that hour's herd means (every cow's row in
     that hour) and the cow's sudden-drop baseline for its next observed hour.
-    Those hours are recomputed from the hourly rows of the touched days onward
-    (plus ``lookback_days``) and rewritten whole; other hours keep their rows.
-    A cow whose first row in that range falls in a rewritten hour gets its
-    previous observed hour from the older history, looked up for those cows
-    only, so the refresh stays exact however far back that hour lies.
+    Herd means are computed for those hours alone, however late the reading;
+    all other hours keep their rows.
     """
     spark = batch.sparkSession
     touched = complete_readings(batch).select("cow_id", "hour_ts").distinct().persist()
@@ -158,22 +176,15 @@ def refresh_features(
         days = refresh_hourly(batch, batch_id, partials_path, hourly_path)
         if not days:
             return
-        first_day = min(days) - dt.timedelta(days=lookback_days)
         hourly = spark.read.parquet(hourly_path)
-        recent = hourly.where(F.col("day") >= F.lit(first_day)).drop("day")
-        w = H.previous_hour_window()
-        order = recent.select("cow_id", "hour_ts", F.lag("hour_ts").over(w).alias("_prev"), F.row_number().over(w).alias("_n"))
-        following = order.join(
-            touched.select("cow_id", F.col("hour_ts").alias("_prev")), ["cow_id", "_prev"], "left_semi"
-        ).select("hour_ts")
-        dirty = touched.select("hour_ts").union(following).distinct().persist()
+        dirty = hours_to_rewrite(hourly, touched, min(days)).persist()
         try:
-            needs = order.where(F.col("_n") == 1).join(dirty, "hour_ts", "left_semi").select("cow_id")
-            earlier = None if needs.isEmpty() else _last_hour_before(hourly, first_day, needs)
-            features = H.flag_hours(with_herd_means(recent), earlier)
-            out = features.join(dirty.select(F.col("hour_ts").alias("feature_hour")), "feature_hour", "left_semi")
-            out = out.withColumns({"day": utc_date("feature_hour"), "hour": F.date_format("feature_hour", "HH")})
+            on = [r[0] for r in dirty.select(utc_date("hour_ts")).distinct().collect()]
+            rows = with_previous(hourly, dirty, on, lookback_days).persist()
+            out = H.flag_hours(with_herd_means(rows))
+            out = out.withColumns({"day": utc_date("feature_hour"), "hour": utc_text("feature_hour", "HH")})
             replace_partitions(out.select(*H.FEATURE_COLUMNS, "day", "hour"), features_path, ["day", "hour"])
+            rows.unpersist()
         finally:
             dirty.unpersist()
     finally:

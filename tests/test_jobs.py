@@ -63,7 +63,7 @@ def test_scale_job_writes_ndjson_and_statistics(spark, data_root):
 def test_kmeans_job_saves_model_and_assignments(spark, data_root):
     root = _fresh()
     ml.run_scale_job(spark, f"{data_root}/sf0.001/readings.parquet", f"{root}/scaled", f"{root}/scaler")
-    out = ml.run_kmeans_job(spark, f"{root}/scaled", f"{root}/model", f"{root}/clusters", exact=False)
+    out = ml.run_kmeans_job(spark, f"{root}/scaled", f"{root}/model", f"{root}/clusters")
     written = spark.read.json(f"{root}/clusters")
     assert written.count() == out.count()
     assert set(written.columns) == {"cow_id", "hour_ts", "cluster_id", "silhouette_score"}

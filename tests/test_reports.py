@@ -13,6 +13,7 @@ CASES = [
     ("health_status_hourly_counts", ["feature_hour", "health_status"]),
     ("daily_flag_counts", ["day"]),
     ("status_transitions", ["cow_id", "feature_hour"]),
+    ("heat_stress_hours", ["feature_hour"]),
     ("cow_health_summary", ["cow_id"]),
     ("at_risk_streaks", ["cow_id", "start_hour"]),
     ("next_day_yield_pairs", ["cow_id", "day"]),
