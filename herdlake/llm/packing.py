@@ -30,7 +30,6 @@ FIRST = "\n\n"  # stands for the first word of a text, which has nothing before
 ODD = b"?"  # in place of ids: white space other than single spaces and line ends
 SENTENCE_CUT = 8  # padding worth accepting to end a window at a document instead of inside one
 FORCED_CUT = 128  # the same for a cut inside a sentence
-STRIDE = 64  # tokens between the places where a long sentence may be cut
 BLOCK = 200_000  # tokens whose windows are chosen together
 
 
@@ -134,16 +133,17 @@ def choose_cuts(places: np.ndarray, penalty: np.ndarray, size: int) -> list[int]
 def stream_cuts(ids: np.ndarray, ends: np.ndarray, sentence_end: np.ndarray, size: int) -> list[int]:
     """Cuts of a stream whose documents end at ``ends``."""
     penalty = np.full(len(ids) + 1, -1)
-    penalty[STRIDE::STRIDE] = FORCED_CUT
+    stride = max(1, size // 16)
+    penalty[stride::stride] = FORCED_CUT
     penalty[1:][sentence_end[ids]] = SENTENCE_CUT
     penalty[ends] = 0
     places = np.flatnonzero(penalty >= 0)
     # Forced cuts are only needed where sentences are long.
     soft = np.flatnonzero(penalty[places] < FORCED_CUT)
     gap = np.diff(np.r_[0, places[soft]])
-    near = np.repeat(gap <= 2 * STRIDE, np.diff(np.r_[-1, soft]))
+    near = np.repeat(gap <= 2 * stride, np.diff(np.r_[-1, soft]))
     keep = ~near | (penalty[places] < FORCED_CUT)
-    return choose_cuts(places[keep], penalty[places[keep]], min(size, len(ids)) if len(ids) < size else size)
+    return choose_cuts(places[keep], penalty[places[keep]], size)
 
 
 def pack_stream(docs: Iterable[tuple[object, np.ndarray]], sentence_end: np.ndarray, size: int) -> Iterator[tuple]:

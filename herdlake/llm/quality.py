@@ -3,8 +3,8 @@
 Menus, licences and notices repeat over a host's documents. Their lines are
 found by how many distinct documents hold them, and a document with little left
 without them is rejected. Copies of a document share all their lines too, but
-they are one text: documents are told apart by the smallest hash of their word
-windows, which near copies have in common, and a group of copies counts about once.
+they are one text: documents are told apart by the smallest hashes of their word
+triples, which near copies have in common, and a group of copies counts about once.
 """
 
 from __future__ import annotations
@@ -40,6 +40,19 @@ def repeated_words(windows: np.ndarray) -> int:
     return int(np.minimum(np.diff(starts, append=starts[-1] + WINDOW), WINDOW).sum())
 
 
+def identity(words: np.ndarray) -> int:
+    """The same number for most near copies of a text, another for texts that share a part only.
+
+    It combines the smallest hash of the word triples in two orders: texts with a share s of their triples in
+    common agree in both with a chance of about s squared.
+    """
+    triples = words[:-2] * FACTORS[0] + words[1:-1] * FACTORS[1] + words[2:] * FACTORS[2] if len(words) > 2 else words
+    if not len(triples):
+        return 0
+    other = (triples ^ (triples >> np.uint64(31))) * FACTORS[3]
+    return int(triples.min()) ^ int(other.min()) * int(FACTORS[4]) % (1 << 64)
+
+
 def features(text: str) -> tuple:
     """Measures of a text, the hash that tells it from others, and its normalised lines with their words."""
     words = text.encode().split()  # bytes split at ASCII white space only
@@ -47,9 +60,9 @@ def features(text: str) -> tuple:
     hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
     if len(words) >= WINDOW:
         windows = sum(hashes[i : len(words) - WINDOW + 1 + i] * factor for i, factor in enumerate(FACTORS))
-        identity, repeated = int(windows.min()), repeated_words(windows)
+        repeated = repeated_words(windows)
     else:
-        identity, repeated = xxh64_intdigest(b" ".join(words)), 0
+        repeated = 0
     seen: Counter = Counter()
     for line in lines:
         parts = line.lower().encode().split()
@@ -60,7 +73,7 @@ def features(text: str) -> tuple:
         sum(map(text.count, SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated,
-        identity,
+        identity(hashes),
         seen,
     )
 
@@ -68,7 +81,7 @@ def features(text: str) -> tuple:
 def text_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for column in batches:
         rows = [features(text) for text in texts(column)] or [(0,) * 6 + ({},)]
-        *measures, identity, seen = zip(*rows[: len(column)]) if len(column) else [()] * 7
+        *measures, identities, seen = zip(*rows[: len(column)]) if len(column) else [()] * 7
         offsets = np.cumsum([0, *map(len, seen)])
         lines = np.array([line for found in seen for line in found], np.uint64).view(np.int64)
         words = np.array([n for found in seen for n in found.values()], np.int32)
@@ -76,22 +89,22 @@ def text_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays(
             [
                 *(pa.array(m, pa.int64()) for m in measures),
-                pa.array(np.array(identity, np.uint64).view(np.int64)),
+                pa.array(np.array(identities, np.uint64).view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs),
             ],
             [*(m.split(":")[0] for m in MEASURES.split(", ")), "identity", "lines"],
         )
 
 
-def common_lines(lines: DataFrame, max_documents: float) -> DataFrame:
-    """Lines that more than ``max_documents`` distinct documents of their host hold.
+def common_lines(lines: DataFrame, max_documents: int, least_distinct: float = 8) -> DataFrame:
+    """Lines that more than ``max_documents`` documents of their host hold, ``least_distinct`` of them distinct.
 
-    The number is the effective one, the squared number of documents over the sum of squares of the
-    groups that share an identity: n for n unrelated documents, about 1 for copies.
+    Distinct documents are counted by their effective number: the squared number of documents over the sum of
+    squares of the groups that share an identity. It is n for n unrelated documents and about 1 for n near copies.
     """
     groups = lines.groupBy("line", "identity").agg(F.count("*").cast("double").alias("n"))
     spreads = groups.groupBy("line").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-    return spreads.where(F.col("n") * F.col("n") > max_documents * F.col("squares")).select("line")
+    return spreads.where((F.col("n") > max_documents) & (F.col("n") * F.col("n") > least_distinct * F.col("squares"))).select("line")
 
 
 def judge(
@@ -99,7 +112,7 @@ def judge(
     keep: list[str],
     text: str = "text",
     host: str = "source",
-    max_documents: float = 20,
+    max_documents: int = 20,
     min_left: float = 0.4,
     min_words: int = 20,
     max_repeated: float = 0.3,

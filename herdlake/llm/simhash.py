@@ -94,50 +94,44 @@ def join_tries(groups: np.ndarray, keys: np.ndarray, limit: int, most: int = 1 <
     return np.concatenate(left), np.concatenate(right)
 
 
-def split_large(rows: DataFrame, free: int, limit: int, largest: int, step: int = 4) -> DataFrame:
-    """Cut each node with over ``largest`` keys by its next bits into pairs of smaller nodes that may hold links.
+def by_block(rows: DataFrame, bits: int, limit: int) -> tuple[DataFrame, int]:
+    """Send each row to one node per block of the ``bits`` in ``rest``; also how many bits remain in ``rest``.
 
-    ``free`` is the number of bits below the node's own.
+    There is one block more than bits may differ, so close fingerprints agree in a block and meet in its node.
     """
-    while free > 0:
-        large = rows.groupBy("node").count().where(F.col("count") > largest).select("node")
-        if large.isEmpty():
-            break
-        free, step = free - min(step, free), min(step, free)
-        part = F.shiftrightunsigned("key", free).bitwiseAND(F.lit((1 << step) - 1))
-        others = F.filter(F.sequence(F.lit(0), F.lit((1 << step) - 1)), lambda o: F.bit_count(o.bitwiseXOR(part)) <= limit)
-        pair = F.explode(F.transform(others, lambda o: F.concat_ws(":", F.least(o, part), F.greatest(o, part))))
-        cut = rows.join(large, "node", "left_semi").select("turn", "key", "node", pair.alias("pair"))
-        cut = cut.select("turn", "key", F.concat_ws(":", "node", "pair").alias("node"))
-        rows = materialize(rows.join(large, "node", "left_anti").select("turn", "key", "node").union(cut), "nodes")
-    return rows
+    width, nodes = -(-bits // (limit + 1)), []
+    for start in range(0, bits, width):
+        end = min(start + width, bits)
+        block = F.shiftrightunsigned("rest", start).bitwiseAND(F.lit((1 << end - start) - 1))
+        below = F.col("rest").bitwiseAND(F.lit((1 << start) - 1))
+        above = F.shiftleft(F.shiftrightunsigned("rest", end), start) if end < BITS else F.lit(0)
+        nodes.append(F.struct(F.concat_ws(":", "node", F.lit(start), block).alias("node"), above.bitwiseOR(below).alias("rest")))
+    rows = rows.select("fingerprint", F.explode(F.array(*nodes)).alias("n")).select("fingerprint", "n.node", "n.rest")
+    return rows, bits - (end - start)
 
 
 def close_pairs(prints: DataFrame, limit: int, column: str = "fingerprint", largest: int = 100_000) -> DataFrame:
     """Links (``u``, ``v``) between distinct fingerprints that differ in at most ``limit`` bits.
 
-    A subtrie with more than ``largest`` fingerprints is cut further until all
-    fit: no pair is lost, and no task gets a whole hot group.
+    The fingerprints of a node are joined in one task. A node with more than ``largest`` of
+    them is dealt out again by blocks of the bits that remain, until all fit: no pair is lost, and no task gets a hot node whole.
     """
-    width = -(-BITS // (limit + 1))
-    value = F.col(column)
-    turned = [
-        F.shiftleft(value, cut).bitwiseOR(F.shiftrightunsigned(value, BITS - cut)) if cut else value
-        for cut in range(0, BITS, width)
-    ]
-    turns = F.explode(F.array(*(F.struct(F.lit(n).alias("turn"), key.alias("key")) for n, key in enumerate(turned))))
-    rows = prints.select(turns.alias("t")).select("t.turn", "t.key")
-    node = F.concat_ws(":", "turn", F.shiftrightunsigned("key", BITS - width))
-    rows = split_large(rows.withColumn("node", node), BITS - width, limit, largest)
+    rows = prints.select(F.col(column).alias("fingerprint"), F.lit("").alias("node"), F.col(column).alias("rest"))
+    rows, free = by_block(rows, BITS, limit)
+    while free > 0:
+        large = rows.groupBy("node").count().where(F.col("count") > largest).select("node")
+        if large.isEmpty():
+            break
+        again, free = by_block(rows.join(large, "node", "left_semi"), free, limit)
+        rows = materialize(rows.join(large, "node", "left_anti").select("fingerprint", "node", "rest").union(again), "nodes")
 
     def links(table: pa.Table) -> pa.RecordBatch:
         node = np.unique(table["node"].to_numpy(), return_inverse=True)[1]
-        turn, key = table["turn"].to_numpy(), table["key"].to_numpy().view(np.uint64)
+        key = table["fingerprint"].to_numpy().view(np.uint64)
         order = np.lexsort((key, node))
-        node, turn, key = node[order], (turn[order] * width).astype(np.uint64), key[order]
-        whole = np.where(turn == 0, key, key >> turn | key << (np.uint64(BITS) - np.maximum(turn, 1))).view(np.int64)
-        left, right = join_tries(node, key, limit)
-        return pa.RecordBatch.from_arrays([pa.array(whole[left]), pa.array(whole[right])], ["u", "v"])
+        left, right = join_tries(node[order], key[order], limit)
+        key = key[order].view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(key[left]), pa.array(key[right])], ["u", "v"])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -151,7 +145,8 @@ def close_pairs(prints: DataFrame, limit: int, column: str = "fingerprint", larg
         if held:
             yield links(held)
 
-    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(pairs, "u long, v long").distinct()
+    rows = rows.select("node", "fingerprint").repartition("node").sortWithinPartitions("node")
+    return rows.mapInArrow(pairs, "u long, v long").distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, limit: int = 2) -> DataFrame:
