@@ -149,8 +149,11 @@ def judge(
 
 
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source", **limits) -> DataFrame:
-    """The rows whose document passes ``judge``, with all their columns."""
+    """The rows whose document passes ``judge``, with all their columns.
+
+    The list of rejected ones is stored first, so Spark knows its size and only shuffles whole texts when it is large.
+    """
     key = F.xxhash64(F.coalesce(text, F.lit("")), F.coalesce(F.col(host).cast("string"), F.lit("")))
     verdicts = judge(docs.select(text, host, key.alias("_key")), ["_key"], text, host, **limits)
-    bad = verdicts.where(~F.col("kept")).select("_key").distinct()
+    bad = materialize(verdicts.where(~F.col("kept")).select("_key").distinct(), "rejected")
     return docs.join(bad, key == bad["_key"], "left_anti")

@@ -171,12 +171,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, limit: int = 2) -> DataFrame:
     """One row of each group of near-duplicates, the one of the least key, with all its columns.
 
-    If that key repeats, the row of the least hash stays, once.
+    If that key repeats, the row of the least hash stays, once. Rows to leave out are named by a 64-bit hash of key and
+    text. That list is stored first, so Spark knows its size and only shuffles whole texts when it is large.
     """
     row = F.xxhash64(key, text)
     groups = near_duplicates(docs.select(F.struct(key, row.alias("row")).alias("_key"), text), "_key", text, shingle, limit)
-    first = groups.groupBy("component_id").agg(F.count_if(F.col("_key") == F.col("component_id")).alias("copies"))
-    first = materialize(first.select(F.col("component_id.row").alias("_row"), "copies"), "first")
-    once = docs.join(first.where("copies = 1"), row == F.col("_row"), "left_semi")
-    again = docs.join(first.where("copies > 1"), row == F.col("_row"), "left_semi")
-    return once.unionByName(again.dropDuplicates([key, text]))
+    first = F.bool_or(F.col("_key") == F.col("component_id")).alias("first")
+    rows = groups.groupBy(F.col("_key.row").alias("_row")).agg(first, F.count("*").alias("copies"))
+    gone = materialize(rows.where("not first or copies > 1").select("_row", "first"), "left-out")
+    again = docs.join(gone.where("first"), row == F.col("_row"), "left_semi").dropDuplicates([key, text])
+    return docs.join(gone.select("_row"), row == F.col("_row"), "left_anti").unionByName(again)
