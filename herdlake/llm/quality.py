@@ -4,12 +4,12 @@ Menus, licences and notices repeat over a host's documents. Their lines are
 found by how many distinct documents hold them, and a document with little left
 without them is rejected. Copies of a document share all their lines too, but
 they are one text: documents are told apart by the smallest hashes of their word
-triples, which near copies have in common, and a group of copies counts about once.
+triples outside widely held lines, which near copies mostly have in common. No line is lost
+altogether: if all documents with a common line would go, one of them stays.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +27,8 @@ SPACES = " \t\n\v\f\r"
 FACTORS = np.array([pow(0x9E3779B97F4A7C15, n, 1 << 64) for n in range(1, WINDOW + 1)], np.uint64)
 
 MEASURES = "n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long"
-FEATURES = f"struct<{MEASURES}, identity: long, lines: array<struct<line: long, words: int>>>"
+LINE = ["line", "words", "first", "second"]
+FEATURES = f"struct<{MEASURES}, lines: array<struct<line: long, words: int, first: int, second: int>>>"
 
 
 def repeated_words(windows: np.ndarray) -> int:
@@ -40,21 +41,25 @@ def repeated_words(windows: np.ndarray) -> int:
     return int(np.minimum(np.diff(starts, append=starts[-1] + WINDOW), WINDOW).sum())
 
 
-def identity(words: np.ndarray) -> int:
-    """The same number for most near copies of a text, another for texts that share a part only.
+def least_hashes(words: np.ndarray, lengths: list[int]) -> list[list[int]]:
+    """For each line, the smallest hash of its word triples in two orders; its last words count as shorter runs.
 
-    It combines the smallest hash of the word triples in two orders: texts with a share s of their triples in
-    common agree in both with a chance of about s squared.
+    The least of them over several lines tell texts apart: those with a share s of their triples in common agree in
+    both orders with a chance of about s squared.
     """
-    triples = words[:-2] * FACTORS[0] + words[1:-1] * FACTORS[1] + words[2:] * FACTORS[2] if len(words) > 2 else words
-    if not len(triples):
-        return 0
+    if not lengths:
+        return []
+    start = np.cumsum([0, *lengths[:-1]])
+    left = np.repeat(start + lengths, lengths) - np.arange(len(words))
+    triples = words * FACTORS[0]
+    triples[:-1] += words[1:] * FACTORS[1] * (left[:-1] > 1)
+    triples[:-2] += words[2:] * FACTORS[2] * (left[:-2] > 2)
     other = (triples ^ (triples >> np.uint64(31))) * FACTORS[3]
-    return int(triples.min()) ^ int(other.min()) * int(FACTORS[4]) % (1 << 64)
+    return np.array([np.minimum.reduceat(h >> np.uint64(33), start) for h in (triples, other)]).T.tolist()
 
 
 def features(text: str) -> tuple:
-    """Measures of a text, the hash that tells it from others, and its normalised lines with their words."""
+    """Measures of a text, and its normalised lines with their words and least hashes."""
     words = text.encode().split()  # bytes split at ASCII white space only
     lines = [line for line in text.split("\n") if line.strip(SPACES)]
     hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
@@ -63,48 +68,69 @@ def features(text: str) -> tuple:
         repeated = repeated_words(windows)
     else:
         repeated = 0
-    seen: Counter = Counter()
-    for line in lines:
-        parts = line.lower().encode().split()
-        seen[xxh64_intdigest(b" ".join(parts))] += len(parts)
+    seen: dict[int, list[int]] = {}
+    parts = [line.lower().encode().split() for line in lines]
+    for part, least in zip(parts, least_hashes(hashes, [*map(len, parts)])):
+        seen.setdefault(xxh64_intdigest(b" ".join(part)), [0, *least])[0] += len(part)
     return (
         len(words),
         len(text) - sum(map(text.count, SPACES)),
         sum(map(text.count, SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated,
-        identity(hashes),
         seen,
     )
 
 
 def text_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for column in batches:
-        rows = [features(text) for text in texts(column)] or [(0,) * 6 + ({},)]
-        *measures, identities, seen = zip(*rows[: len(column)]) if len(column) else [()] * 7
+        rows = [features(text) for text in texts(column)] or [(0,) * 5 + ({},)]
+        *measures, seen = zip(*rows[: len(column)]) if len(column) else [()] * 6
         offsets = np.cumsum([0, *map(len, seen)])
         lines = np.array([line for found in seen for line in found], np.uint64).view(np.int64)
-        words = np.array([n for found in seen for n in found.values()], np.int32)
-        pairs = pa.StructArray.from_arrays([pa.array(lines), pa.array(words)], ["line", "words"])
+        values = np.array([v for found in seen for v in found.values()], np.int32).reshape(-1, 3)
+        held = pa.StructArray.from_arrays([pa.array(lines), *(pa.array(v.copy()) for v in values.T)], LINE)
         yield pa.StructArray.from_arrays(
             [
                 *(pa.array(m, pa.int64()) for m in measures),
-                pa.array(np.array(identities, np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs),
+                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), held),
             ],
-            [*(m.split(":")[0] for m in MEASURES.split(", ")), "identity", "lines"],
+            [*(m.split(":")[0] for m in MEASURES.split(", ")), "lines"],
         )
 
 
-def common_lines(lines: DataFrame, max_documents: int, least_distinct: float = 8) -> DataFrame:
-    """Lines that more than ``max_documents`` documents of their host hold, ``least_distinct`` of them distinct.
+def widely_held(lines: DataFrame, max_documents: int) -> DataFrame:
+    """Each ``_row`` with lines that more than ``max_documents`` rows of its host hold: these lines as ``shared``.
 
-    Distinct documents are counted by their effective number: the squared number of documents over the sum of
-    squares of the groups that share an identity. It is n for n unrelated documents and about 1 for n near copies.
+    ``identity`` is the same for most near copies of a text. It comes from the other lines, so that a long template
+    doesn't make different documents alike; without other lines it is ``content``, which names the set of all lines.
     """
-    groups = lines.groupBy("line", "identity").agg(F.count("*").cast("double").alias("n"))
-    spreads = groups.groupBy("line").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-    return spreads.where((F.col("n") > max_documents) & (F.col("n") * F.col("n") > least_distinct * F.col("squares"))).select("line")
+    wide = lines.groupBy("line").count().where(F.col("count") > max_documents)
+    wide = materialize(wide.select("line", F.lit(True).alias("wide")), "wide-lines")
+    own = F.col("wide").isNull()
+    rows = lines.join(wide, "line", "left").groupBy("_row", "n_words", "base_failed").agg(
+        F.min(F.when(own, F.col("first"))).alias("first"),
+        F.min(F.when(own, F.col("second"))).alias("second"),
+        F.bit_xor("line").alias("content"),
+        F.collect_list(F.when(~own, F.struct("line", "words"))).alias("shared"),
+    )
+    identity = F.when(F.col("first").isNull(), F.col("content")).otherwise(F.xxhash64("first", "second"))
+    rows = rows.where(F.size("shared") > 0).withColumn("identity", identity).drop("first", "second")
+    return materialize(rows, "shared-lines")
+
+
+def common_lines(rows: DataFrame, max_documents: int) -> DataFrame:
+    """Lines that more than ``max_documents`` distinct documents of their host hold, from ``widely_held`` rows."""
+    held = rows.select("identity", F.explode("shared.line").alias("line")).distinct()
+    return materialize(held.groupBy("line").count().where(F.col("count") > max_documents).select("line"), "common-lines")
+
+
+def last_holders(rows: DataFrame) -> DataFrame:
+    """The ``content`` of documents to keep so that every common line stays in one: the least for each line that none keeps."""
+    held = rows.select("content", "hollow", "base_failed", F.explode("common").alias("line"))
+    keeps, least = ~F.col("hollow") & ~F.col("base_failed"), F.when(F.col("hollow") & ~F.col("base_failed"), F.col("content"))
+    lost = held.groupBy("line").agg(F.bool_or(keeps).alias("held"), F.min(least).alias("content")).where("not held and content is not null")
+    return lost.select("content", F.lit(True).alias("last")).distinct()
 
 
 def judge(
@@ -121,8 +147,9 @@ def judge(
 
     Rows: the columns named in ``keep``, the measures, ``base_failed`` (fewer
     than ``min_words`` words, or more than ``max_repeated`` of them in repeated
-    windows), ``common_words`` (those in lines common on the host) and ``kept``:
-    false if the base rules fail or less than ``min_left`` of the words is outside common lines.
+    windows), ``common_words`` (those in lines that more than ``max_documents`` distinct documents of the host hold) and
+    ``kept``: false if the base rules fail or less than ``min_left`` of the words is outside common lines. Of documents
+    rejected for common lines that no kept one holds, one stays, with its exact copies.
     Null texts have no words; null hosts are one host. Repeated rows are judged
     alike. Measures replace columns of the same name.
     """
@@ -131,20 +158,24 @@ def judge(
     found = spread(docs.select(*own, F.col(host).alias("_host"), F.col(text).alias("_text")))
     found = found.select(*own, "_host", F.arrow_udf(text_features, FEATURES)("_text").alias("_found"), F.monotonically_increasing_id().alias("_row"))
     found = materialize(found.select(*own, "_host", "_row", "_found.*"), "line-features")
+    n = F.col("n_words")
+    failed = ((n < min_words) | (F.col("n_repeat_words") > max_repeated * n)).alias("base_failed")
 
-    lines = found.select("_row", "_host", "identity", F.explode("lines").alias("l"))
+    lines = found.select("_row", "_host", "n_words", failed, F.explode("lines").alias("l"))
     line = F.xxhash64(F.coalesce(F.col("_host").cast("string"), F.lit("")), "l.line").alias("line")
-    lines = lines.select("_row", "identity", line, "l.words")
-    removed = lines.join(common_lines(lines, max_documents), "line").groupBy("_row").agg(F.sum("words").alias("common_words"))
+    rows = widely_held(lines.select("_row", "n_words", "base_failed", line, "l.words", "l.first", "l.second"), max_documents)
+    held = rows.select("_row", "n_words", "base_failed", "content", F.explode("shared").alias("l")).select("*", "l.*").drop("l")
+    held = held.join(common_lines(rows, max_documents), "line").groupBy("_row", "n_words", "base_failed", "content")
+    held = held.agg(F.sum("words").alias("common_words"), F.collect_list("line").alias("common"))
+    held = materialize(held.withColumn("hollow", n - F.col("common_words") < min_left * n), "common-words")
+    removed = held.join(last_holders(held), "content", "left").select("_row", "common_words", (F.col("hollow") & F.col("last").isNull()).alias("hollow"))
 
-    n, common = F.col("n_words"), F.coalesce("common_words", F.lit(0))
-    failed = (n < min_words) | (F.col("n_repeat_words") > max_repeated * n)
     return found.join(removed, "_row", "left").select(
         *own,
         *measures,
-        common.alias("common_words"),
-        failed.alias("base_failed"),
-        (~failed & (n - common >= min_left * n)).alias("kept"),
+        F.coalesce("common_words", F.lit(0)).alias("common_words"),
+        failed,
+        (~failed & ~F.coalesce("hollow", F.lit(False))).alias("kept"),
     )
 
 

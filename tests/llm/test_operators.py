@@ -131,6 +131,23 @@ def test_common_lines_reject_depleted_documents_but_not_copies(spark):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_common_lines_are_found_beside_a_large_group_of_copies(spark):
+    notice = "\n".join(prose(12, f"notice {n}") for n in range(4))
+    copied = notice + "\n" + "\n".join(prose(30, f"copied {m}") for m in range(4))
+    copies = [(n, copied, "en", "host", 0) for n in range(300)]
+    whole = [(1000 + n, notice + "\n" + "\n".join(prose(30, f"{n} {m}") for m in range(4)), "en", "host", 0) for n in range(60)]
+    hollow = [(2000 + n, notice + "\n" + prose(4, n), "en", "host", 0) for n in range(10)]
+    kept = {r.doc_id for r in quality.keep_good(spark.createDataFrame(copies + whole + hollow, DOCS)).collect()}
+    assert kept == {*range(300), *range(1000, 1060)}
+
+
+@pytest.mark.parametrize("own_words", [4, 20, 60])
+def test_one_of_many_hollow_pages_stays(spark, own_words):
+    template = "\n".join(prose(12, f"template {n}") for n in range(15))
+    pages = [(n, template + "\n" + prose(own_words, n), "en", "host", 0) for n in range(200)]
+    assert quality.keep_good(spark.createDataFrame(pages, DOCS)).count() == 1
+
+
 def test_languages_are_told_apart(spark):
     syllables = {"xx": "ka lo mi ta ru".split(), "yy": "schen gert wolf ung".split(), "zz": "ção ñu éa ès".split()}
 
