@@ -2,13 +2,14 @@
 
 Explicit rules come first. For the rest, each host gets a tree of path
 templates: segments that take many values become wildcards, branches with
-similar contents are merged, and a template is rejected when too few of its
-labelled URLs are good.
+similar contents are merged, and a template is rejected when too many of its
+URLs are blocked.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -44,11 +45,17 @@ def with_rule(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     return pages.withColumn("label", F.coalesce(*labels, F.lit(None).cast("string")))
 
 
-def with_template(pages: DataFrame, share: float = 0.05, least: int = 3) -> DataFrame:
+def ruled_segments(rules: Iterable[str]) -> list[str]:
+    """The whole path segments that rules name, each with its place before it: ``0/en`` for ``example.com/en/``."""
+    return sorted({f"{at}/{s}" for rule in rules for at, s in enumerate(rule.split("/")[1:-1])})
+
+
+def with_template(pages: DataFrame, share: float = 0.05, least: int = 3, rules: Iterable[str] = ()) -> DataFrame:
     """Add ``template``: the path's segments, wildcards where a segment is rare at its place on the host.
 
     A segment stays if ``share`` of the host's URLs, and at least ``least``, have it there. So a host keeps at
-    most 1 / ``share`` segments at each place, and its tree is small whatever its number of pages.
+    most 1 / ``share`` segments at each place, and its tree is small whatever its number of pages. Segments that
+    ``rules`` name stay however rare they are, so that a ruled section never shares a wildcard with others.
     """
     parts = F.slice(F.split(F.regexp_replace("path", "^/", ""), "/"), 1, DEPTH)
     placed = F.transform(parts, lambda s, at: F.concat_ws("/", at.cast("string"), s))
@@ -57,7 +64,8 @@ def with_template(pages: DataFrame, share: float = 0.05, least: int = 3) -> Data
     segments = pages.select("host", F.explode("_placed").alias("segment")).groupBy("host", "segment").agg(F.count("*").alias("n"))
     frequent = segments.where(F.col("n") >= least).join(sizes, "host").where(F.col("n") >= share * F.col("count"))
     frequent = frequent.groupBy("host").agg(F.collect_list("segment").alias("_kept"))
-    kept = F.coalesce("_kept", F.array().cast("array<string>"))
+    ruled = F.array(*map(F.lit, ruled_segments(rules))).cast("array<string>")
+    kept = F.concat(F.coalesce("_kept", F.array().cast("array<string>")), ruled)
     names = F.transform("_placed", lambda s: F.when(F.array_contains(kept, s), F.regexp_replace(s, "^[0-9]+/", "")).otherwise("*"))
     return pages.join(frequent, "host", "left").withColumn("template", F.concat_ws("/", names)).drop("_placed", "_kept")
 
@@ -104,19 +112,20 @@ def merged_branches(templates: pd.DataFrame) -> list[str]:
     return names
 
 
-def judge_templates(pages: DataFrame, strength: float = 5, least_pure: float = 0.5) -> DataFrame:
+def judge_templates(pages: DataFrame, strength: float = 5, least_pure: float = 0.5, unlabelled: float = 0.5) -> DataFrame:
     """``branch``, ``purity`` and ``verdict`` of each host's templates, from pages with ``template`` and ``label``.
 
-    Purity is the share of allowed ones among the branch's labelled URLs, smoothed by ``strength``
-    allowed ones more. So a template is rejected on evidence only.
+    Purity is the share of allowed ones among the branch's URLs, smoothed by ``strength`` allowed ones more. A URL
+    without a label counts as ``unlabelled`` allowed ones, so a few blocked URLs don't reject a large template.
     """
     labelled = [F.count_if(F.col("label") == label).alias(label) for label in (ALLOW, BLOCK)]
     counts = pages.groupBy("host", "template").agg(*labelled, F.count("*").alias("n"))
 
     def judged(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.assign(branch=merged_branches(rows))
-        sums = rows.groupby("branch")[[ALLOW, BLOCK]].transform("sum")
-        purity = (sums[ALLOW] + strength) / (sums[ALLOW] + sums[BLOCK] + strength)
+        sums = rows.groupby("branch")[[ALLOW, BLOCK, "n"]].transform("sum")
+        good = sums[ALLOW] + unlabelled * (sums["n"] - sums[ALLOW] - sums[BLOCK]) + strength
+        purity = good / (good + sums[BLOCK])
         verdict = (purity < least_pure).map({True: BLOCK, False: ALLOW})
         return rows.assign(purity=purity, verdict=verdict)[["host", "template", "branch", "purity", "verdict"]]
 
@@ -130,6 +139,6 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> Da
     the URLs that rules label; branches without labels are allowed. One row per input row; columns of those names are replaced. Null URLs share the empty host.
     """
     added = ["host", "path", "rule", "label", "template", "branch", "purity", "verdict"]
-    pages = with_template(with_rule(with_host_and_path(pages.drop(*added[2:]), url), rules))
+    pages = with_template(with_rule(with_host_and_path(pages.drop(*added[2:]), url), rules), rules=rules)
     pages = pages.join(judge_templates(pages).withColumnRenamed("verdict", "_learned"), ["host", "template"], "left")
     return pages.withColumn("verdict", F.coalesce("label", "_learned")).drop("label", "_learned")

@@ -278,6 +278,21 @@ def test_url_rules_and_templates(spark):
     assert urls.filter_urls(frame.limit(0), rules).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 100])
+def test_rare_sections_are_not_blocked_with_others(spark, size):
+    sections = {"es": 4, "de": 4, "news": 46, "shop": 46}
+    pages = [(f"http://a.net/{s}/{n}",) for s, share in sections.items() for n in range(share * size)]
+    got = urls.filter_urls(spark.createDataFrame(pages, "url string"), {"net/es/": "block"})
+    found = {(r.path.split("/")[1], r.verdict) for r in got.select("path", "verdict").distinct().collect()}
+    assert found == {("es", "block"), ("de", "allow"), ("news", "allow"), ("shop", "allow")}
+
+
+def test_few_blocked_pages_do_not_reject_a_template(spark):
+    labelled = [("h", f"/{n}", "block" if n < 20 else None) for n in range(1000)]
+    frame = urls.with_template(spark.createDataFrame(labelled, "host string, path string, label string"))
+    assert [r.verdict for r in urls.judge_templates(frame).collect()] == ["allow"]
+
+
 def test_pipeline_keeps_documents_with_their_columns(spark, data_root):
     import corpus_pipeline
 
