@@ -15,8 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdlake.operators.partitioning import materialize
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-DEPTH = 4  # segments of a template; deeper ones are one wildcard
+DEPTH = 4  # segments up to which even rare templates are judged on their own
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -57,13 +59,14 @@ def with_template(pages: DataFrame, share: float = 0.05, least: int = 3, rules:
     most 1 / ``share`` segments at each place, and its tree is small whatever its number of pages. Segments that
     ``rules`` name stay however rare they are, so that a ruled section never shares a wildcard with others.
     """
-    parts = F.slice(F.split(F.regexp_replace("path", "^/", ""), "/"), 1, DEPTH)
+    parts = F.split(F.regexp_replace("path", "^/", ""), "/")
     placed = F.transform(parts, lambda s, at: F.concat_ws("/", at.cast("string"), s))
     pages = pages.withColumn("_placed", placed)
     sizes = pages.groupBy("host").count()
     segments = pages.select("host", F.explode("_placed").alias("segment")).groupBy("host", "segment").agg(F.count("*").alias("n"))
     frequent = segments.where(F.col("n") >= least).join(sizes, "host").where(F.col("n") >= share * F.col("count"))
-    frequent = frequent.groupBy("host").agg(F.collect_list("segment").alias("_kept"))
+    # Stored, so that Spark knows its size and can split the pages of a large host.
+    frequent = materialize(frequent.groupBy("host").agg(F.collect_list("segment").alias("_kept")), "frequent-segments")
     ruled = F.array(*map(F.lit, ruled_segments(rules))).cast("array<string>")
     kept = F.concat(F.coalesce("_kept", F.array().cast("array<string>")), ruled)
     names = F.transform("_placed", lambda s: F.when(F.array_contains(kept, s), F.regexp_replace(s, "^[0-9]+/", "")).otherwise("*"))
@@ -87,7 +90,10 @@ def merged_branches(templates: pd.DataFrame) -> list[str]:
         {ALLOW: a, BLOCK: b, "": n - a - b} for a, b, n in zip(templates["allow"], templates["block"], templates["n"])
     ]
 
-    def down(rows: list[int], depth: int, before: str) -> None:
+    names = [""] * len(paths)
+    waiting = [(list(range(len(paths))), 0, "")]
+    while waiting:
+        rows, depth, before = waiting.pop()
         below: dict[str, Counter] = {}
         for row in rows:
             if depth == len(paths[row]):
@@ -105,21 +111,35 @@ def merged_branches(templates: pd.DataFrame) -> list[str]:
                 groups.append(([segment], content))
         for segments, _ in groups:
             inside = [r for r in rows if depth < len(paths[r]) and paths[r][depth] in segments]
-            down(inside, depth + 1, before + "/" + "|".join(sorted(segments)))
-
-    names = [""] * len(paths)
-    down(list(range(len(paths))), 0, "")
+            waiting.append((inside, depth + 1, before + "/" + "|".join(sorted(segments))))
     return names
 
 
-def judge_templates(pages: DataFrame, strength: float = 5, least_pure: float = 0.5, unlabelled: float = 0.5) -> DataFrame:
+def with_folded(counts: DataFrame, share: float) -> DataFrame:
+    """Add ``folded``: the template, or its beginning and ``**`` if it is deep and holds less than ``share`` of its host's URLs.
+
+    Templates with and without blocked URLs are folded apart. So deep paths add few branches to a host's tree, and
+    none is blocked for what another one holds.
+    """
+    sizes = counts.groupBy("host").agg(F.sum("n").alias("_size"))
+    parts = F.split("template", "/")
+    rare = (F.size(parts) > DEPTH) & (F.col("n") < share * F.col("_size"))
+    end = F.when(F.col(BLOCK) > 0, "**blocked").otherwise("**")
+    folded = F.when(rare, F.concat_ws("/", F.slice(parts, 1, DEPTH), end)).otherwise(F.col("template"))
+    return counts.join(sizes, "host").withColumn("folded", folded).drop("_size")
+
+
+def judge_templates(pages: DataFrame, strength: float = 5, least_pure: float = 0.5, unlabelled: float = 0.5, share: float = 0.05) -> DataFrame:
     """``branch``, ``purity`` and ``verdict`` of each host's templates, from pages with ``template`` and ``label``.
 
     Purity is the share of allowed ones among the branch's URLs, smoothed by ``strength`` allowed ones more. A URL
     without a label counts as ``unlabelled`` allowed ones, so a few blocked URLs don't reject a large template.
+    Deep templates with less than ``share`` of a host's URLs are judged together.
     """
     labelled = [F.count_if(F.col("label") == label).alias(label) for label in (ALLOW, BLOCK)]
-    counts = pages.groupBy("host", "template").agg(*labelled, F.count("*").alias("n"))
+    counts = materialize(pages.groupBy("host", "template").agg(*labelled, F.count("*").alias("n")), "template-counts")
+    counts = with_folded(counts, share)
+    sums = counts.groupBy("host", "folded").agg(*(F.sum(c).alias(c) for c in (ALLOW, BLOCK, "n"))).withColumnRenamed("folded", "template")
 
     def judged(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.assign(branch=merged_branches(rows))
@@ -129,7 +149,9 @@ def judge_templates(pages: DataFrame, strength: float = 5, least_pure: float = 0
         verdict = (purity < least_pure).map({True: BLOCK, False: ALLOW})
         return rows.assign(purity=purity, verdict=verdict)[["host", "template", "branch", "purity", "verdict"]]
 
-    return counts.groupBy("host").applyInPandas(judged, "host string, template string, branch string, purity double, verdict string")
+    found = sums.groupBy("host").applyInPandas(judged, "host string, template string, branch string, purity double, verdict string")
+    found = found.withColumnRenamed("template", "folded")
+    return counts.select("host", "template", "folded").join(found, ["host", "folded"]).drop("folded")
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:

@@ -287,6 +287,15 @@ def test_rare_sections_are_not_blocked_with_others(spark, size):
     assert found == {("es", "block"), ("de", "allow"), ("news", "allow"), ("shop", "allow")}
 
 
+def test_sections_that_differ_far_down_are_told_apart(spark):
+    sizes = {"bad": 40, "good": 40, "rare": 3, "odd": 3, "end" + "/x" * 1200: 40}
+    labelled = [("h", f"/a/b/c/d/{s}/{n}", "block" if s in ("bad", "odd") else None) for s, size in sizes.items() for n in range(size)]
+    frame = urls.with_template(spark.createDataFrame(labelled, "host string, path string, label string"))
+    found = urls.judge_templates(frame).join(frame, ["host", "template"]).select("path", "verdict").collect()
+    assert len(found) == len(labelled)
+    assert {r.path.split("/")[5] for r in found if r.verdict == "block"} == {"bad"}
+
+
 def test_few_blocked_pages_do_not_reject_a_template(spark):
     labelled = [("h", f"/{n}", "block" if n < 20 else None) for n in range(1000)]
     frame = urls.with_template(spark.createDataFrame(labelled, "host string, path string, label string"))
