@@ -21,7 +21,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents without letters or far from every known language."""
+    """Leave out documents without letters or far from every known language; without labelled ones, no language is known."""
     found = language.identify(docs, language.fit(docs), into="_language")
     return found.where("_language.accepted").drop("_language")
 

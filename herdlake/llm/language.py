@@ -75,7 +75,7 @@ class LanguageModel:
         """Language, cosine, and whether the text is close enough to be accepted."""
         counts = n_grams(text)
         if counts is None or not self.languages:
-            return UNKNOWN, 0.0, False
+            return UNKNOWN, 0.0, counts is not None
         cosines = self.centroids @ self.vector(counts)
         best = int(np.argmax(cosines))
         score = float(np.clip(cosines[best], 0, 1))
@@ -161,7 +161,8 @@ def fit(labelled: DataFrame, per_language: int = 600, centroids: int = 4, slack:
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language") -> DataFrame:
     """Add a struct with the ``lang``, ``score`` (cosine, 0 to 1) and ``accepted`` of every whole text.
 
-    Texts that are null or have no letter are ``und``, score 0, not accepted. One row per input row, no
+    Texts that are null or have no letter are ``und``, score 0, not accepted. A model that knows no language, for
+    lack of labelled texts, can't reject any: texts with letters are ``und``, score 0, accepted. One row per input row, no
     shuffle; a column already named ``into`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # languages x centroids x buckets, whatever the corpus

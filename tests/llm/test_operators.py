@@ -164,6 +164,12 @@ def test_languages_are_told_apart(spark):
     assert language.identify(docs.limit(2), language.fit(docs.limit(0))).first().language.lang == "und"
 
 
+def test_texts_are_accepted_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None, None, 0), (2, "12 ..", None, None, 0), (3, None, None, None, 0)], DOCS)
+    found = {r.doc_id: tuple(r.language) for r in language.identify(docs, language.fit(docs)).collect()}
+    assert found == {1: ("und", 0.0, True), 2: ("und", 0.0, False), 3: ("und", 0.0, False)}
+
+
 def test_simhash_groups(spark, odd):
     def plain(text):
         words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
