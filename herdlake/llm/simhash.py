@@ -98,16 +98,16 @@ def by_block(rows: DataFrame, bits: int, limit: int) -> tuple[DataFrame, int]:
     """Send each row to one node per block of the ``bits`` in ``rest``; also how many bits remain in ``rest``.
 
     There is one block more than bits may differ, so close fingerprints agree in a block and meet in its node.
+    Widths differ by one at most; where a wider block is taken out, the top one of the remaining bits is 0.
     """
-    width, nodes = -(-bits // (limit + 1)), []
-    for start in range(0, bits, width):
-        end = min(start + width, bits)
+    cuts, nodes = [bits * n // (limit + 1) for n in range(limit + 2)], []
+    for start, end in zip(cuts, cuts[1:]):
         block = F.shiftrightunsigned("rest", start).bitwiseAND(F.lit((1 << end - start) - 1))
         below = F.col("rest").bitwiseAND(F.lit((1 << start) - 1))
         above = F.shiftleft(F.shiftrightunsigned("rest", end), start) if end < BITS else F.lit(0)
         nodes.append(F.struct(F.concat_ws(":", "node", F.lit(start), block).alias("node"), above.bitwiseOR(below).alias("rest")))
     rows = rows.select("fingerprint", F.explode(F.array(*nodes)).alias("n")).select("fingerprint", "n.node", "n.rest")
-    return rows, bits - (end - start)
+    return rows, bits - bits // (limit + 1)
 
 
 def close_pairs(prints: DataFrame, limit: int, column: str = "fingerprint", largest: int = 100_000) -> DataFrame:
@@ -118,7 +118,7 @@ def close_pairs(prints: DataFrame, limit: int, column: str = "fingerprint", larg
     """
     rows = prints.select(F.col(column).alias("fingerprint"), F.lit("").alias("node"), F.col(column).alias("rest"))
     rows, free = by_block(rows, BITS, limit)
-    while free > 0:
+    while free > limit:  # with fewer bits there are no blocks enough, and only few fingerprints in a node
         large = rows.groupBy("node").count().where(F.col("count") > largest).select("node")
         if large.isEmpty():
             break

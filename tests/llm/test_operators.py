@@ -237,6 +237,14 @@ def test_hilbert_curve_visits_neighbours(spark):
     assert [table[x << 6 | y << 3 | z] for x, y, z in cells] == place.tolist()
 
 
+@pytest.mark.parametrize("largest", [3, 100_000])
+def test_fingerprints_that_differ_in_eight_blocks_are_found(spark, largest):
+    keys = [0, sum(1 << 8 * n for n in range(8)), sum(2 << 8 * n for n in range(7)), 255, (1 << 62) - 1]
+    frame = spark.createDataFrame([(k,) for k in keys], "fingerprint long")
+    got = {frozenset(r) for r in simhash.close_pairs(frame, 8, largest=largest).collect()}
+    assert got == {frozenset(p) for p in combinations(keys, 2) if (p[0] ^ p[1]).bit_count() <= 8}
+
+
 def test_shards_are_equal(spark, odd):
     size = F.length(F.coalesce("text", F.lit("")))
     dimensions = {"size": size, "source": sharding.as_number(F.col("source"))}
