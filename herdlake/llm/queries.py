@@ -93,7 +93,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), "lang", "source"
     )
-    dimensions = {"lang": sharding.as_number(F.col("lang")), "source": sharding.as_number(F.col("source")), "size": F.col("size")}
+    dimensions = {"lang": sharding.as_number(F.col("lang")), "source": F.col("source_order"), "size": F.col("size")}
+    docs = sharding.with_order(docs, "source", "source_order")
     docs = sharding.shard(docs, dimensions, 24, [F.col("text_crc32"), F.col("doc_id")])
     return docs.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")

@@ -24,6 +24,17 @@ def as_number(column: Column) -> Column:
     return F.coalesce(F.conv(start, 16, 10).cast("long"), F.lit(-1))
 
 
+def with_order(docs: DataFrame, column: str, into: str) -> DataFrame:
+    """Add a long that sorts as the whole values of a column do; null for null.
+
+    Only the distinct values are sorted, and each is numbered by its partition and place there.
+    """
+    values = docs.select(F.col(column).alias("_value")).where("_value is not null").distinct()
+    values = values.repartitionByRange("_value").sortWithinPartitions("_value")
+    values = materialize(values.withColumn(into, F.monotonically_increasing_id()), "value-order")
+    return docs.drop(into).join(values, F.col(column) == F.col("_value"), "left").drop("_value")
+
+
 def curve(spark, dims: int, bits: int) -> DataFrame:
     """``place`` on the Hilbert curve of every ``cell``, whose number holds ``bits`` bits of each dimension.
 

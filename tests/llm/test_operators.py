@@ -258,6 +258,15 @@ def test_shards_are_equal(spark, odd):
     assert sharding.shard(odd.limit(0), dimensions, 7, [F.col("doc_id")]).count() == 0
 
 
+def test_sources_that_begin_alike_are_ordered(spark):
+    sources = [None, "", *(f"https://www.{a}.example/{b}" for a in "cab" for b in range(9)), "é"]
+    frame = spark.createDataFrame([(s,) for s in sources * 3], "source string").repartition(4)
+    order = {r.source: r.at for r in sharding.with_order(frame, "source", "at").collect()}
+    assert order.pop(None) is None and len(set(order.values())) == len(order) == len(sources) - 1
+    assert sorted(order) == sorted(order, key=order.get)
+    assert sharding.with_order(frame, "source", "at").count() == 3 * len(sources)
+
+
 def test_only_longest_conversations_are_rendered(spark):
     def log(conv, *said):
         return [(conv, turn, "user" if turn % 2 else None, text, "x") for turn, text in enumerate(said)]
