@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdlake.llm import chat, language, neighbours, packing, quality, sharding, simhash, token_counts, transducer, urls
+from herdlake.llm import chat, language, neighbours, packing, quality, quality_model, sharding, simhash, token_counts, transducer, urls
 from herdlake.sources.tables import read_table
 
 
@@ -104,3 +104,12 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), every=20, k=20)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from four fifths of the labelled ones; the others are held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "n_chars")
+    fifth = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    labels = read_table(spark, folder, "labels").where(~fifth).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_model.score(docs, quality_model.fit(docs, labels, "doc_id", ["n_chars"]), ["n_chars"])
+    return scored.select("doc_id", fifth.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
