@@ -114,6 +114,23 @@ def yield_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
     return M.yield_forecast_error(read_table(spark, folder, "model_predictions"), daily)
 
 
+def forecast_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Drift between consecutive runs of numeric forecasts."""
+    return M.forecast_drift(read_table(spark, folder, "model_predictions"))
+
+
+def prediction_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored health and fertility predictions against what was observed."""
+    return M.prediction_confusion(
+        read_table(spark, folder, "model_predictions"), _features(spark, folder), read_table(spark, folder, "fertility_labels")
+    )
+
+
+def message_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of accepted topic messages, their value types, and when they appeared."""
+    return M.message_field_profile(read_table(spark, folder, "sensor_messages"))
+
+
 def prediction_export(spark: SparkSession, folder: str, model: str = "cow_health") -> DataFrame:
     """One model's stored predictions as export records."""
     return M.prediction_export(read_table(spark, folder, "model_predictions"), model)

@@ -16,6 +16,7 @@ from herdlake.session import scratch_path
 from herdlake.sources.tables import stream_table
 from herdlake.streaming import ingest as SI
 from herdlake.streaming import readings as SR
+from herdlake.streaming.hourly_job import HourlyJob
 
 
 def stream_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -58,3 +59,10 @@ def incremental_features(spark: SparkSession, folder: str, root: str | None = No
     )
     query.awaitTermination()
     return spark.read.parquet(f"{root}/features").select(*FEATURE_COLUMNS)
+
+
+def topic_to_features(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The hourly job over the stored topic, from messages to health features; a second run on ``root`` takes in new messages only."""
+    job = HourlyJob(spark, root or scratch_path(spark, "hourly-job"))
+    job.run(stream_table(spark, folder, "sensor_messages"))
+    return job.features()

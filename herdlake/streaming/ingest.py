@@ -68,8 +68,10 @@ def name_files(spark: SparkSession, folder: str) -> None:
             raise OSError(f"{folder}/{name} can't be renamed")
 
 
-def land_batch(batch: DataFrame, batch_id: int, landing: str, quarantine: str, accepted: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Decode one micro-batch and write its landed files, quarantine rows and typed rows."""
+def land_batch(
+    batch: DataFrame, batch_id: int, landing: str, quarantine: str, accepted: str | None = None, records_per_file: int = RECORDS_PER_FILE
+) -> str:
+    """Decode one micro-batch and write its landed files, quarantine rows and, if asked for, typed rows; the folder of its files."""
     spark = batch.sparkSession
     decoded = I.decode_messages(batch).persist()
     try:
@@ -80,8 +82,10 @@ def land_batch(batch: DataFrame, batch_id: int, landing: str, quarantine: str, a
         name_files(spark, target)
         rejected = I.quarantine_rows(decoded).withColumn("load_batch", F.lit(batch_id).cast("long"))
         replace_partitions(rejected, quarantine, ["load_batch"])
-        typed = I.typed_accepted(decoded).withColumn("load_batch", F.lit(batch_id).cast("long"))
-        replace_partitions(typed, accepted, ["load_batch"])
+        if accepted:
+            typed = I.typed_accepted(decoded).withColumn("load_batch", F.lit(batch_id).cast("long"))
+            replace_partitions(typed, accepted, ["load_batch"])
+        return target
     finally:
         decoded.unpersist()
 

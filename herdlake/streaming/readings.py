@@ -14,13 +14,14 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from herdlake.functions.time import utc_date, utc_text
 from herdlake.operators import health as H
 from herdlake.operators import landing as L
+from herdlake.operators.partitioning import materialize
 from herdlake.operators.rollups import HOURLY_MEANS, complete_readings, with_herd_means
 from herdlake.schema import LANDED_SUFFIX, METRICS
 from herdlake.streaming.common import read_or_none, replace_partitions, start
@@ -30,8 +31,8 @@ def landed_files_stream(spark: SparkSession, landing_root: str, suffix: str = LA
     """Lines of batch files as they appear under ``landing_root`` (any depth): path, line_number, line.
 
     Each file is read whole (landed files hold at most a few thousand lines)
-    and split on newlines, which keeps exact 1-based line numbers and blank
-    lines; the final newline ends the last line rather than adding one. The
+    and split at line ends, which keeps exact 1-based line numbers and blank
+    lines; the final line end closes the last line rather than adding one. The
     file source records every file it has read in the checkpoint, so no file
     is loaded twice across restarts.
     """
@@ -43,14 +44,18 @@ def landed_files_stream(spark: SparkSession, landing_root: str, suffix: str = LA
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing_root).select(F.col("_metadata.file_path").alias("path"), "value")
-    return files_to_lines(files)
+    return files_to_lines(reader.load(landing_root).select(file_path().alias("path"), "value"))
+
+
+def file_path() -> Column:
+    """The file that a row was read from, as its storage lists it: Spark's metadata column escapes special characters."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def files_to_lines(files: DataFrame) -> DataFrame:
-    """(path, whole text) rows to (path, line_number, line) rows."""
-    body = F.regexp_replace("value", "\n$", "")
-    parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
+    """(path, whole text) rows to (path, line_number, line) rows. Lines end with a newline, a carriage return or both."""
+    parts = F.split("value", "\r\n|\r|\n", -1)
+    parts = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     return files.select("path", F.posexplode(parts).alias("pos", "line")).select(
         "path", (F.col("pos") + 1).cast("long").alias("line_number"), "line"
     )
@@ -140,24 +145,54 @@ def hours_to_rewrite(hourly: DataFrame, touched: DataFrame, first_day: dt.date)
     return touched.select("hour_ts").union(after.select("hour_ts")).distinct()
 
 
-def with_previous(hourly: DataFrame, dirty: DataFrame, days: list[dt.date], lookback_days: int) -> DataFrame:
+def first_hours(touched: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Each cow's first observed hour. The table grows by a row when a cow is new or an hour before its first arrives."""
+    spark = touched.sparkSession
+    own, known = touched.groupBy("cow_id").agg(F.min("hour_ts").alias("first_hour")), read_or_none(spark, path)
+    if known is not None:
+        earlier = known.where(F.col("load_batch") != batch_id).groupBy("cow_id").agg(F.min("first_hour").alias("_known"))
+        own = own.join(earlier, "cow_id", "left").where("_known is null or first_hour < _known").drop("_known")
+    replace_partitions(own.withColumn("load_batch", F.lit(batch_id).cast("long")), path, ["load_batch"])
+    return spark.read.parquet(path).groupBy("cow_id").agg(F.min("first_hour").alias("first_hour"))
+
+
+def older_hours(hourly: DataFrame, missing: DataFrame, lookback_days: int) -> DataFrame | None:
+    """Values of the last hour that each ``missing`` (cow_id, _day) was seen before the lookback; all were seen earlier.
+
+    The search reaches back twice as far each time and reads only those days, so a cow away for a week costs a week's partitions.
+    """
+    near, found = lookback_days, None
+    missing = materialize(missing, "cows-seen-earlier")
+    while asked := missing.agg(F.min("_day").alias("first"), F.max("_day").alias("last")).where("first is not null").first():
+        far = 2 * near + 1
+        back = [asked.first - dt.timedelta(days=far), asked.last - dt.timedelta(days=near + 1)]
+        hours = hourly.where(F.col("day").between(*back)).select("cow_id", F.col("day").alias("_old"), "hour_ts", H.heart_rate_and_rumination().alias("_values"))
+        hours = hours.join(missing, "cow_id").where(F.col("_old").between(F.date_sub("_day", far), F.date_sub("_day", near + 1)))
+        hits = materialize(hours.groupBy("cow_id", "_day").agg(F.max_by("_values", "hour_ts").alias("_older")), "older-hours")
+        found = hits if found is None else found.union(hits)
+        missing, near = materialize(missing.join(hits, ["cow_id", "_day"], "left_anti"), "cows-seen-earlier"), far
+    return found
+
+
+def with_previous(hourly: DataFrame, dirty: DataFrame, days: list[dt.date], lookback_days: int, firsts: DataFrame) -> DataFrame:
     """All cow-hours of the ``dirty`` hours, which lie on ``days``, with the cow's previous observed hour.
 
-    That hour is looked for on the same day and ``lookback_days`` before. For cows
-    not seen then, it is taken from their older history.
+    That hour is looked for on the same day and ``lookback_days`` before. Further back it is looked for only for cows
+    whose first hour, in ``firsts``, is older than that.
     """
     near = {d - dt.timedelta(days=n) for d in days for n in range(lookback_days + 1)}
     own_day = F.explode(F.transform(F.sequence(F.lit(0), F.lit(lookback_days)), lambda n: F.date_add("day", n))).alias("_day")
     rows = hourly.where(F.col("day").isin(list(near))).select("*", own_day).where(F.col("_day").isin(days))
     before = F.lag(H.heart_rate_and_rumination()).over(Window.partitionBy("cow_id", "_day").orderBy("hour_ts"))
     rows = rows.withColumn("previous", before).where("day = _day").join(dirty, "hour_ts", "left_semi")
+    rows = materialize(rows, "changed-hours")
 
-    missing = rows.where("previous is null").select("cow_id", "_day").distinct()
-    older = hourly.select("cow_id", "hour_ts", F.col("day").alias("_old"), H.heart_rate_and_rumination().alias("_values"))
-    older = older.join(missing, "cow_id").where(F.col("_old") < F.date_sub("_day", lookback_days))
-    older = older.groupBy("cow_id", "_day").agg(F.max_by("_values", "hour_ts").alias("_older"))
-    rows = rows.join(older, ["cow_id", "_day"], "left")
-    return rows.withColumn("previous", F.coalesce("previous", "_older")).drop("_day", "_older", "day")
+    missing = rows.where("previous is null").select("cow_id", "_day").distinct().join(firsts, "cow_id")
+    missing = missing.where(utc_date("first_hour") < F.date_sub("_day", lookback_days)).drop("first_hour")
+    older = older_hours(hourly, missing, lookback_days)
+    if older is not None:
+        rows = rows.join(older, ["cow_id", "_day"], "left").withColumn("previous", F.coalesce("previous", "_older")).drop("_older")
+    return rows.drop("_day", "day")
 
 
 def refresh_features(
@@ -180,11 +215,11 @@ def refresh_features(
         dirty = hours_to_rewrite(hourly, touched, min(days)).persist()
         try:
             on = [r[0] for r in dirty.select(utc_date("hour_ts")).distinct().collect()]
-            rows = with_previous(hourly, dirty, on, lookback_days).persist()
+            firsts = first_hours(touched, batch_id, f"{hourly_path.rstrip('/')}-first-hours")
+            rows = with_previous(hourly, dirty, on, lookback_days, firsts)
             out = H.flag_hours(with_herd_means(rows))
             out = out.withColumns({"day": utc_date("feature_hour"), "hour": utc_text("feature_hour", "HH")})
             replace_partitions(out.select(*H.FEATURE_COLUMNS, "day", "hour"), features_path, ["day", "hour"])
-            rows.unpersist()
         finally:
             dirty.unpersist()
     finally:

@@ -1,6 +1,9 @@
 """Physical-plan properties the jobs rely on at scale."""
 
+import os
 import re
+import subprocess
+import sys
 
 from herdlake.plans import features, ingest
 
@@ -37,3 +40,14 @@ def test_landing_validation_uses_hash_aggregation(spark, data_root, capsys):
 def test_publishing_is_map_only(spark, data_root, capsys):
     plan = _plan(ingest.publish_readings(spark, f"{data_root}/sf0.001"), capsys)
     assert "Exchange" not in plan
+
+
+def test_runs_without_a_checkpoint_folder(data_root, tmp_path):
+    """A new local session with no settings of its own stores its intermediate tables in a folder it makes."""
+    code = (
+        "from herdlake.session import local_session; from herdlake.plans.features import health_features;"
+        f"print('rows', health_features(local_session(2), {data_root + '/sf0.001'!r}).count())"
+    )
+    env = os.environ | {"SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": os.getcwd()}
+    done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=300)
+    assert "rows 1609" in done.stdout, done.stderr[-2000:]
