@@ -124,17 +124,19 @@ def fit(labelled: DataFrame, per_language: int = 600, centroids: int = 4, slack:
     """Learn from all rows with ``text`` and ``lang``; rows without either are ignored.
 
     Document frequencies cover all of them. The centroids are fitted on at most
-    ``per_language`` texts of each language, chosen by a hash of the text. A text is
+    ``per_language`` different texts of each language, chosen by their hash, so copies count as one text. A text is
     rejected below ``slack`` times the lowest cosine met in the sample among texts of its size.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     frequency, total = document_frequency(spread(labelled))
     idf = np.log((1 + total) / (1 + frequency)) + 1
 
-    sizes = labelled.groupBy("lang").count()
-    chance = F.pmod(F.xxhash64("text", "lang"), F.lit(1_000_000)) * F.col("count") < 2_000_000 * per_language
+    labelled = labelled.withColumn("place", F.xxhash64("text", "lang"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("place", 0.02).alias("different"))
+    chance = F.pmod("place", F.lit(1_000_000)) * F.col("different") < 2_000_000 * per_language
     some = labelled.join(F.broadcast(sizes), "lang").where(chance)  # one row per language
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), F.octet_length("text"))
+    some = some.dropDuplicates(["lang", "place"])  # before the shuffle too, so a large group of copies stays small
+    order = Window.partitionBy("lang").orderBy("place")
     some = some.withColumn("at", F.row_number().over(order)).where(F.col("at") <= per_language)
     blank = LanguageModel((), np.zeros((0, BUCKETS)), idf, np.zeros(32))
 

@@ -138,29 +138,44 @@ def window_candidates(placed: DataFrame, every: int, k: int, reach: int) -> Data
 
 
 def runs(placed: DataFrame, rows: int) -> DataFrame:
-    """Runs of neighbours on a curve as matrices, each with its centre, its radius and the minimum of ``least``."""
+    """Runs of ``rows`` neighbours on a curve as matrices, each with its centre, its radius and the minimum of ``least``.
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-
-        def run(table: pa.Table) -> pa.RecordBatch:
-            ids, vectors = table["vec_id"].to_numpy(), matrix(table["v"])
-            centre = vectors.mean(axis=0)
-            radius = float(np.linalg.norm(vectors - centre, axis=1).max())
-            row = {"first": int(ids[0]), "ids": ids.tobytes(), "vectors": vectors.tobytes(), "centre": centre.tolist(), "radius": radius}
-            row["least"] = table["least"].to_numpy().min()
-            kinds = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.float64()), pa.float64(), pa.float64()]
-            return pa.RecordBatch.from_pylist([row], pa.schema(list(zip(row, kinds))))
+    Only the last run is shorter, however the vectors are partitioned: they are numbered along the curve first.
+    """
+    ordered = placed.repartitionByRange("place", "vec_id").sortWithinPartitions("place", "vec_id")
+    ordered = materialize(ordered.withColumn("at", F.monotonically_increasing_id()), "curve-order")
+    part = F.shiftright("at", 33).alias("part")  # the upper bits are the partition's number
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy(part).agg(F.count("*").alias("n"), F.min("at").alias("start"))  # one row per partition
+    parts = parts.select("part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("start")).alias("shift"))
+    ordered = ordered.withColumn("part", part).join(F.broadcast(parts), "part").withColumn("at", F.col("at") + F.col("shift"))
+    kinds = {"first": pa.int64(), "ids": pa.binary(), "vectors": pa.binary(), "centre": pa.list_(pa.float64())}
+    kinds |= {"radius": pa.float64(), "least": pa.float64()}
+
+    def run(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches)
+        ids, vectors = table["vec_id"].to_numpy(), matrix(table["v"])
+        centre = vectors.mean(axis=0)
+        radius = float(np.linalg.norm(vectors - centre, axis=1).max())
+        row = {"first": int(ids[0]), "ids": ids.tobytes(), "vectors": vectors.tobytes(), "centre": centre.tolist(), "radius": radius}
+        return pa.RecordBatch.from_pylist([row | {"least": table["least"].to_numpy().min()}], pa.schema(list(kinds.items())))
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, own = [], None
         for batch in batches:
-            held = pa.concat_tables([held, pa.table(batch)]) if held else pa.table(batch)
-            while held.num_rows >= rows:
-                yield run(held.slice(0, rows))
-                held = held.slice(rows)
+            numbers = batch["run"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, numbers[1:] != numbers[:-1]]) if len(numbers) else []
+            for start, end in zip(starts, [*starts[1:], len(numbers)]):
+                if held and numbers[start] != own:
+                    yield run(held)
+                    held = []
+                held.append(batch.slice(start, end - start))
+                own = numbers[start]
         if held:
             yield run(held)
 
-    return placed.repartitionByRange("place", "vec_id").sortWithinPartitions("place", "vec_id").mapInArrow(packed, RUN)
+    numbered = ordered.select(F.floor(F.col("at") / rows).alias("run"), "at", "vec_id", "v", "least")
+    return numbered.repartition("run").sortWithinPartitions("run", "at").mapInArrow(packed, RUN)
 
 
 def search_runs(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
@@ -181,17 +196,30 @@ def search_runs(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
     pairs = pairs.where(bound >= F.col("least") - 1e-9).select("first", "asked")
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = vectors = None
         for batch in batches:
             for row in range(batch.num_rows):
-                own, ids = (np.frombuffer(batch[c][row].as_py(), "<i8") for c in ("query_ids", "ids"))
-                query, vectors = (np.frombuffer(batch[c][row].as_py(), "<f8") for c in ("queries", "vectors"))
-                query, vectors = query.reshape(len(own), -1), vectors.reshape(len(ids), -1)
-                rough = query @ vectors.T
-                yield batch_of([(q, *best(v, q, vectors, ids, r, k)) for q, v, r in zip(own, query, rough)])
+                own = np.frombuffer(batch["ids"][row].as_py(), "<i8")
+                numbers = np.frombuffer(batch["vectors"][row].as_py(), "<f8").reshape(len(own), -1)
+                if batch["asked"][row].as_py() is None:  # the run itself comes first
+                    ids, vectors = own, numbers
+                else:
+                    rough = numbers @ vectors.T
+                    yield batch_of([(q, *best(v, q, vectors, ids, r, k)) for q, v, r in zip(own, numbers, rough)])
 
-    sides = pairs.join(data.select("first", "ids", "vectors"), "first")
-    asked = queries.select(F.col("first").alias("asked"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    return sides.join(asked, "asked").select("query_ids", "queries", "ids", "vectors").mapInArrow(nearest, FOUND)
+    # Runs of queries are the small side: they go to the runs to search, each of which is sent once.
+    asking = pairs.join(queries.select(F.col("first").alias("asked"), "ids", "vectors"), "asked").select("first", "asked", "ids", "vectors")
+    both = data.select("first", F.lit(None).cast("long").alias("asked"), "ids", "vectors").union(asking)
+    return both.repartition("first").sortWithinPartitions("first", F.asc_nulls_first("asked")).mapInArrow(nearest, FOUND)
+
+
+def without_idle_copies(rows: DataFrame, k: int) -> DataFrame:
+    """The vectors that can be among the k nearest of any query: of equal ones only the k + 1 smallest ids.
+
+    Equal vectors tie for every query and ties go to the smaller id, so the others never come in, even where a query is a copy itself.
+    """
+    order = Window.partitionBy("v").orderBy("vec_id")
+    return rows.withColumn("copy", F.row_number().over(order)).where(F.col("copy") <= k + 1).drop("copy")
 
 
 def nearest_of(found: DataFrame, k: int) -> DataFrame:
@@ -218,6 +246,6 @@ def nearest_neighbours(
     first = placed.where("curve = 0").drop("curve")
     asked = first.where(F.col("vec_id") % every == 0).join(floor, "vec_id", "left").fillna(float("-inf"), "least")
     asked = materialize(runs(asked, 512), "query-runs")
-    data = materialize(runs(first.withColumn("least", F.lit(0.0)), 16_384), "runs")
+    data = materialize(runs(without_idle_copies(first, k).withColumn("least", F.lit(0.0)), 16_384), "runs")
     found = seeds.select("query_id", "vec_id", "score").union(search_runs(asked, data, k))
     return nearest_of(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)

@@ -61,6 +61,8 @@ class Tokens:
         """Ids of each line; one call of the library for all of them."""
         ids = self.library.encode_to_numpy("\n".join(lines), allowed_special="all")
         cuts = np.flatnonzero(ids == self.newline) * 4
+        if len(cuts) != len(lines) - 1:  # a line end became part of another token
+            return list(map(self.ids, lines))
         data = ids.tobytes()
         return [data[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(data)])]
 
@@ -88,9 +90,9 @@ class Tokens:
         return out
 
     def _words(self, words: list[str]) -> list[bytes]:
-        """Ids of words, each after a space or the line end that it begins with."""
-        spaced = [w for w in words if w[:1] != "\n" and len(w.split()) == 1]
-        lined = [w for w in words if w[:1] == "\n" and len(w.split()) == 1]
+        """Ids of words, each after a space or the line end that it begins with; ``ODD`` for words with other white space."""
+        spaced = [w for w in words if w.split() == [w]]
+        lined = [w for w in words if w[:1] == "\n" and w[1:].split() == [w[1:]]]
         line = self.newline.tobytes()
         ids = dict(zip(spaced, self._lines([" " + w for w in spaced])))
         ids |= zip(lined, [line + x for x in self._lines([w[1:] for w in lined])])
@@ -102,11 +104,6 @@ def tokens(path: str) -> Tokens:
     return Tokens(path)
 
 
-def padding(length: int, size: int) -> int:
-    """Sequences are padded to the full size, except those whose length is a power of two."""
-    return 0 if length & (length - 1) == 0 else size - length
-
-
 def choose_cuts(places: np.ndarray, penalty: np.ndarray, size: int) -> list[int]:
     """The places, last one included, that cut a stream into windows of at most ``size`` at the least cost.
 

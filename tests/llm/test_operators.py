@@ -228,6 +228,30 @@ def test_nearest_neighbours_are_exact(spark):
     assert neighbours.nearest_neighbours(frame.where("vec_id in (20, 21)"), every=20).count() == 1
 
 
+@pytest.mark.parametrize("partitions", [4, 200])
+def test_runs_do_not_follow_partitions(spark, partitions, monkeypatch):
+    """Each run gives a query k rows at most, so their number must not grow with that of partitions."""
+    vectors = np.random.default_rng(3).normal(size=(300, 6))
+    vectors[100:200] = vectors[7]
+    rows = [(n, v.tolist()) for n, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(partitions)
+    made = []
+    search = neighbours.search_runs
+    monkeypatch.setattr(neighbours, "search_runs", lambda *sides: made.append((sides[1].count(), search(*sides))) or made[0][1])
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest_neighbours(frame, every=20, k=5).collect()}
+        ((count, found),) = made
+        assert count == 1 and found.count() <= 15 * 5
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+    for query in range(0, 300, 20):
+        scores = (vectors * vectors[query]).sum(axis=1)
+        expected = [n for n in np.lexsort((np.arange(300), -scores)) if n != query][:5]
+        assert [got[query, n] for n in range(1, 6)] == expected
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     cells = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     place = neighbours.hilbert(cells, 3)
@@ -344,3 +368,34 @@ def test_checksums_of_encoded_documents(spark, data_root):
     codec = transducer.codec(vocabulary("word_bpe_49k.json"))
     ids = codec.encode(text)
     assert row[1:] == (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(codec.decode(ids).encode()).hexdigest())
+
+
+def test_token_ids_of_odd_white_space_in_shared_batches():
+    from tokenizers import Tokenizer
+
+    path = vocabulary("byte_bpe_50k.json")
+    library, tokens = Tokenizer.from_file(path), packing.Tokens(path)
+    parts = ["one", "two's", " ", "\n", "\xa0", "\u2003", "\t", "\x85", "\r", "\x1c", "<|endoftext|>", "é", "<|", "日", "\u3000", "."]
+    texts = ["one\n\xa0<|endoftext|>", "after it"]
+    texts += ["".join(R.choice(parts) + R.choice(["", " "]) for _ in range(R.randint(1, 12))) for _ in range(20_000)]
+    for start in range(0, len(texts), 500):
+        batch = texts[start : start + 500]
+        expected = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(batch, add_special_tokens=False)]
+        wrong = [text for text, ids, right in zip(batch, tokens.encode(batch), expected) if ids != right]
+        assert not wrong
+
+
+def test_languages_of_few_repeated_texts_are_learned(spark):
+    """Made-up languages: one of many texts, one of five texts with 30,000 copies, and one whose copies outnumber its other texts."""
+
+    def text(letters):
+        return " ".join("".join(R.choice(letters) for _ in range(R.randint(2, 7))) for _ in range(40))
+
+    many, few, mixed = ([text(letters) for _ in range(n)] for letters, n in (("aeioulmn", 300), ("krtzuypo", 5), ("bdfghjqs", 80)))
+    rows = spark.createDataFrame([(t, "many") for t in many] + [(t, "mixed") for t in mixed], "text string, lang string")
+    copies = spark.createDataFrame([(t, "few") for t in few] + [(mixed[0], "mixed")], "text string, lang string")
+    copies = copies.crossJoin(spark.range(6000)).drop("id")
+    model = language.fit(rows.union(copies), per_language=50)
+    assert set(model.languages) == {"many", "few", "mixed"}
+    for letters, name in (("aeioulmn", "many"), ("krtzuypo", "few"), ("bdfghjqs", "mixed")):
+        assert all(model.predict(text(letters))[0] == name for _ in range(20))
