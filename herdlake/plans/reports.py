@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdlake.operators import change_points as C
 from herdlake.operators import health as H
 from herdlake.operators import monitoring as M
 from herdlake.operators import quality as Q
 from herdlake.operators import rollups as R
 from herdlake.operators import summaries as S
 from herdlake.operators import training as T
+from herdlake.operators.partitioning import materialize
 from herdlake.sources.tables import read_table
 from herdlake.plans.models import export_predictions
 
@@ -114,6 +116,16 @@ def yield_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
     return M.yield_forecast_error(read_table(spark, folder, "model_predictions"), daily)
 
 
+def last_reading_before_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Fertility observations with each cow's last reading before them."""
+    return T.last_reading_before_label(_readings(spark, folder), read_table(spark, folder, "fertility_labels"))
+
+
+def cow_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours when a cow's metrics shift lastingly against the herd."""
+    return C.cow_change_points(R.cow_hour_vs_herd(materialize(R.hourly_rollup(_readings(spark, folder)), "hourly")))
+
+
 def forecast_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Drift between consecutive runs of numeric forecasts."""
     return M.forecast_drift(read_table(spark, folder, "model_predictions"))

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from herdlake.operators.ingest import ACCEPTED_COLUMNS
 from herdlake.operators.landing import LOADED_COLUMNS
 from herdlake.operators.health import FEATURE_COLUMNS
+from herdlake.schema import READINGS_COLUMNS
 from herdlake.session import scratch_path
 from herdlake.sources.tables import stream_table
+from herdlake.streaming import collars as SC
 from herdlake.streaming import ingest as SI
 from herdlake.streaming import readings as SR
 from herdlake.streaming.hourly_job import HourlyJob
@@ -66,3 +68,17 @@ def topic_to_features(spark: SparkSession, folder: str, root: str | None = None)
     job = HourlyJob(spark, root or scratch_path(spark, "hourly-job"))
     job.run(stream_table(spark, folder, "sensor_messages"))
     return job.features()
+
+
+def silent_collars(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stretches in which a collar sent nothing for more than six hours, from readings read as a stream."""
+    root = root or scratch_path(spark, "silent-collars")
+    SC.start_collar_watch(stream_table(spark, folder, "readings"), f"{root}/spans", f"{root}/alerts", f"{root}/checkpoint").awaitTermination()
+    return SC.current_silences(spark, f"{root}/spans")
+
+
+def deduplicated_readings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Each distinct reading once, stored from readings read as a stream."""
+    root = root or scratch_path(spark, "readings-once")
+    SC.start_deduplication(stream_table(spark, folder, "readings"), f"{root}/readings", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/readings").select(READINGS_COLUMNS)

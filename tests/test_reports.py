@@ -18,6 +18,7 @@ CASES = [
     ("at_risk_streaks", ["cow_id", "start_hour"]),
     ("next_day_yield_pairs", ["cow_id", "day"]),
     ("fertility_training_rows", ["cow_id", "feature_hour"]),
+    ("last_reading_before_label", None),
     ("prediction_drift", ["model", "current_time"]),
     ("yield_forecast_error", ["prediction_time"]),
     ("prediction_export", None),
