@@ -88,13 +88,16 @@ def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard and slot of each document: 24 shards of equal row counts, clustered by language, source and size."""
+    """Shard and slot of each document: 24 shards of equal row counts, clustered by language, source and size.
+
+    Copies of a text lie next to each other, so a group is split only where one of the 23 cuts falls into it.
+    """
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, folder, "documents").select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), "lang", "source"
     )
     dimensions = {"lang": sharding.as_number(F.col("lang")), "source": F.col("source_order"), "size": F.col("size")}
-    docs = sharding.with_order(docs, "source", "source_order")
+    docs = sharding.with_order(sharding.alike(docs, ["text_crc32", "size"], ["lang", "source"]), "source", "source_order")
     docs = sharding.shard(docs, dimensions, 24, [F.col("text_crc32"), F.col("doc_id")])
     return docs.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")

@@ -35,6 +35,17 @@ def with_order(docs: DataFrame, column: str, into: str) -> DataFrame:
     return docs.drop(into).join(values, F.col(column) == F.col("_value"), "left").drop("_value")
 
 
+def alike(docs: DataFrame, copies: list[str], columns: list[str]) -> DataFrame:
+    """Give rows that agree in ``copies`` the least value of each of ``columns``, so that they lie together on the curve.
+
+    Only groups of several rows are joined back; their values are combined before the shuffle.
+    """
+    least = docs.groupBy(*copies).agg(F.count("*").alias("_n"), *(F.min(c).alias(f"_{c}") for c in columns)).where("_n > 1")
+    rows = docs.join(least, copies, "left")
+    rows = rows.withColumns({c: F.when(F.col("_n").isNull(), F.col(c)).otherwise(F.col(f"_{c}")) for c in columns})
+    return rows.drop("_n", *(f"_{c}" for c in columns))
+
+
 def curve(spark, dims: int, bits: int) -> DataFrame:
     """``place`` on the Hilbert curve of every ``cell``, whose number holds ``bits`` bits of each dimension.
 
@@ -85,8 +96,8 @@ def shard(docs: DataFrame, dimensions: dict[str, Column], shards: int, tie: list
     cell = reduce(lambda a, b: F.shiftleft(a, bits) + b, ranges)
     placed = rows.withColumn("cell", cell).join(F.broadcast(curve(spark, len(names), bits)), "cell")
 
-    keys = [F.col("place"), *tie]
-    placed = placed.select("row.*", "place").repartitionByRange(*keys).sortWithinPartitions(*keys).drop("place")
+    keys = [F.col("_place"), *tie]
+    placed = placed.select("row.*", F.col("place").alias("_place")).repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_place")
     placed = materialize(placed.withColumn("_at", F.monotonically_increasing_id()), "curve-order")
 
     part = F.shiftright("_at", LOW_BITS).alias("_part")

@@ -399,3 +399,29 @@ def test_languages_of_few_repeated_texts_are_learned(spark):
     assert set(model.languages) == {"many", "few", "mixed"}
     for letters, name in (("aeioulmn", "many"), ("krtzuypo", "few"), ("bdfghjqs", "mixed")):
         assert all(model.predict(text(letters))[0] == name for _ in range(20))
+
+
+def test_shards_keep_copies_together_and_can_be_skipped(spark):
+    """Made-up rows: a fifth are copies with other metadata, and a column has the name of a helper."""
+    kinds = [(lang, source) for lang in ("de", "en", None) for source in ("a", "b", "c")]
+    data = [(n, n % 700 if n % 5 == 0 else n + 1000, *R.choice(kinds), R.randint(1, 500), "kept") for n in range(3500)]
+    data = [(n, text, lang, source, text % 97 if n % 5 == 0 else size, place) for n, text, lang, source, size, place in data]
+    docs = spark.createDataFrame(data, "doc_id long, text long, lang string, source string, size long, place string").repartition(5)
+    docs = sharding.alike(docs, ["text", "size"], ["lang", "source"])
+    dimensions = {"lang": sharding.as_number(F.col("lang")), "source": sharding.as_number(F.col("source")), "size": F.col("size")}
+    got = sharding.shard(docs, dimensions, 12, [F.col("text"), F.col("doc_id")]).collect()
+    assert len(got) == 3500 and {r.place for r in got} == {"kept"}
+    shards = {}
+    for r in got:
+        shards.setdefault(r.text, set()).add(r.shard)
+    assert sum(len(found) > 1 for found in shards.values()) <= 11
+
+    # A reader of one language and source, or of large rows, skips shards whose minimum and maximum lie elsewhere.
+    def read(column, low, high):
+        spans = {}
+        for r in got:
+            spans.setdefault(r.shard, []).append(r[column] or "")
+        return {shard for shard, values in spans.items() if min(values) <= high and max(values) >= low}
+
+    assert len(read("lang", "de", "de") & read("source", "a", "a")) <= 6
+    assert len(read("lang", "en", "en")) <= 8
