@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdlake.functions.time import utc_date
 from herdlake.llm import chat, language, neighbours, packing, quality, quality_model, sharding, simhash, token_counts, transducer, urls
+from herdlake.operators.partitioning import materialize
+from herdlake.session import scratch_path
 from herdlake.sources.tables import read_table
 
 
@@ -82,6 +85,32 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "host", "path", "rule", "verdict", "template", "branch", "purity")
 
 
+def latest_url_labels(rows: DataFrame) -> DataFrame:
+    """Each URL labelled good or bad, with its latest ``label`` and the ``day`` it was first labelled; left out if its latest labels disagree."""
+    rows = rows.where("url is not null and label in ('good', 'bad')")
+    times = rows.groupBy("url", "labelled_at").agg(F.min("label").alias("label"), F.max("label").alias("other"))
+    latest = F.max_by(F.struct("label", "other"), F.struct("labelled_at")).alias("latest")
+    found = times.groupBy("url").agg(latest, utc_date(F.min("labelled_at")).alias("day"))
+    return found.where("latest.label = latest.other").select("url", "latest.label", "day")
+
+
+def labelled_urls(spark: SparkSession, folder: str, templates_path: str | None = None) -> DataFrame:
+    """Judge the URLs first labelled on the last day by templates learned from all others, beside their own labels.
+
+    The learned templates and their verdicts are written to ``templates_path``, which must not exist yet.
+    """
+    rows = read_table(spark, folder, "url_labels")
+    known = materialize(latest_url_labels(rows), "labelled-urls")
+    last = rows.where("url is not null and label in ('good', 'bad')").agg(F.max(utc_date("labelled_at"))).first()[0]
+    new = F.coalesce(F.col("day") == F.lit(last), F.lit(False))
+    verdicts = {"good": urls.ALLOW, "bad": urls.BLOCK}
+    earlier = known.where(~new).replace(verdicts, subset="label")
+    judged, templates = urls.judge_by_labels(known.where(new), earlier)
+    templates.write.parquet(templates_path or scratch_path(spark, "url-templates"))
+    predicted = F.when(F.col("verdict") == urls.ALLOW, "good").otherwise("bad")
+    return judged.select("url", "label", "template", predicted.alias("predicted_label"))
+
+
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Each logged conversation that no longer one begins with, as training text."""
     return chat.format_conversations(read_table(spark, folder, "conversations"))

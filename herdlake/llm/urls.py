@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.operators.partitioning import materialize
@@ -52,23 +52,34 @@ def ruled_segments(rules: Iterable[str]) -> list[str]:
     return sorted({f"{at}/{s}" for rule in rules for at, s in enumerate(rule.split("/")[1:-1])})
 
 
-def with_template(pages: DataFrame, share: float = 0.05, least: int = 3, rules: Iterable[str] = ()) -> DataFrame:
-    """Add ``template``: the path's segments, wildcards where a segment is rare at its place on the host.
+def frequent_segments(pages: DataFrame, share: float = 0.05, least: int = 3) -> DataFrame:
+    """Per host, the segments (each with its place before it) that ``share`` of its URLs, and at least ``least``, have there.
 
-    A segment stays if ``share`` of the host's URLs, and at least ``least``, have it there. So a host keeps at
-    most 1 / ``share`` segments at each place, and its tree is small whatever its number of pages. Segments that
-    ``rules`` name stay however rare they are, so that a ruled section never shares a wildcard with others.
+    A host keeps at most 1 / ``share`` segments at each place, so its tree is small whatever its number of pages.
     """
-    parts = F.split(F.regexp_replace("path", "^/", ""), "/")
-    placed = F.transform(parts, lambda s, at: F.concat_ws("/", at.cast("string"), s))
-    pages = pages.withColumn("_placed", placed)
     sizes = pages.groupBy("host").count()
-    segments = pages.select("host", F.explode("_placed").alias("segment")).groupBy("host", "segment").agg(F.count("*").alias("n"))
+    segments = pages.select("host", F.explode(placed_segments()).alias("segment")).groupBy("host", "segment").agg(F.count("*").alias("n"))
     frequent = segments.where(F.col("n") >= least).join(sizes, "host").where(F.col("n") >= share * F.col("count"))
     # Stored, so that Spark knows its size and can split the pages of a large host.
-    frequent = materialize(frequent.groupBy("host").agg(F.collect_list("segment").alias("_kept")), "frequent-segments")
+    return materialize(frequent.groupBy("host").agg(F.collect_list("segment").alias("_kept")), "frequent-segments")
+
+
+def placed_segments() -> Column:
+    """The segments of ``path``, each with its place before it: ``0/en``."""
+    parts = F.split(F.regexp_replace("path", "^/", ""), "/")
+    return F.transform(parts, lambda s, at: F.concat_ws("/", at.cast("string"), s))
+
+
+def with_template(pages: DataFrame, rules: Iterable[str] = (), frequent: DataFrame | None = None) -> DataFrame:
+    """Add ``template``: the path's segments, wildcards where a segment is rare at its place on the host.
+
+    What is rare is learned from the same pages, or comes from others as ``frequent``. Segments that ``rules`` name
+    stay however rare they are, so that a ruled section never shares a wildcard with others.
+    """
+    frequent = frequent_segments(pages) if frequent is None else frequent
     ruled = F.array(*map(F.lit, ruled_segments(rules))).cast("array<string>")
     kept = F.concat(F.coalesce("_kept", F.array().cast("array<string>")), ruled)
+    pages = pages.withColumn("_placed", placed_segments())
     names = F.transform("_placed", lambda s: F.when(F.array_contains(kept, s), F.regexp_replace(s, "^[0-9]+/", "")).otherwise("*"))
     return pages.join(frequent, "host", "left").withColumn("template", F.concat_ws("/", names)).drop("_placed", "_kept")
 
@@ -164,3 +175,32 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> Da
     pages = with_template(with_rule(with_host_and_path(pages.drop(*added[2:]), url), rules), rules=rules)
     pages = pages.join(judge_templates(pages).withColumnRenamed("verdict", "_learned"), ["host", "template"], "left")
     return pages.withColumn("verdict", F.coalesce("label", "_learned")).drop("label", "_learned")
+
+
+def with_plain_address(pages: DataFrame, url: str = "url") -> DataFrame:
+    """Add ``host`` and ``path`` as :func:`with_host_and_path`, alike for the usual spellings of one address.
+
+    White space around the URL, a missing scheme, ``www.``, path parameters, percent-escapes and a final slash make no difference.
+    """
+    text = F.regexp_replace(url, r"^\s+|\s+$", "")
+    text = F.when(F.contains(text, F.lit("://")), text).otherwise(F.concat(F.lit("http://"), text))
+    pages = with_host_and_path(pages.withColumn("_address", text), "_address").drop("_address")
+    path = F.regexp_replace("path", ";[^/]*|/$", "")
+    return pages.withColumns({"host": F.regexp_replace("host", r"^www\.", ""), "path": F.coalesce(F.try_url_decode(path), path)})
+
+
+def judge_by_labels(pages: DataFrame, labelled: DataFrame, url: str = "url", strength: float = 1) -> tuple[DataFrame, DataFrame]:
+    """Judge ``pages`` by templates learned from ``labelled`` URLs (column ``label``: allow or block), without rules.
+
+    Returns the pages with ``template`` (host and pattern; null if none fits) and ``verdict``, and the table of templates
+    with ``branch``, ``purity`` and ``verdict``. Where none fits, the verdict is the commoner label.
+    """
+    labelled = with_plain_address(labelled, url)
+    frequent = frequent_segments(labelled)
+    templates = judge_templates(with_template(labelled, frequent=frequent), strength)
+    templates = materialize(templates.withColumn("pattern", F.concat_ws("/", "host", "template")), "templates")
+    usual = labelled.agg(F.when(F.count_if(F.col("label") == BLOCK) * 2 > F.count("label"), BLOCK).otherwise(ALLOW)).first()[0]
+    known = templates.select("host", "template", "pattern", "verdict")
+    found = with_template(with_plain_address(pages.drop("verdict", "template", "pattern"), url), frequent=frequent)
+    found = found.join(known, ["host", "template"], "left").withColumn("template", F.col("pattern"))
+    return found.withColumn("verdict", F.coalesce("verdict", F.lit(usual))).drop("pattern"), templates.drop("pattern")
