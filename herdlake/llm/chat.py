@@ -7,7 +7,7 @@ A conversation whose own hash is the beginning of another is left out, and the r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdlake.operators.partitioning import materialize
@@ -15,23 +15,48 @@ from herdlake.operators.partitioning import materialize
 PREFIX = ["length", "hash", "check"]  # names a sequence of turns by 128 bits and its length
 
 
+RUN = ["conv", "run"]
+
+
+def numbered(turns: DataFrame) -> DataFrame:
+    """Add ``length``, the turn's place in its conversation, and ``x`` and ``y``, the hashes of place and turn."""
+    place = F.row_number().over(Window.partitionBy(*RUN).orderBy("turn", "hash", "check")) + F.coalesce("before", F.lit(0))
+    turns = turns.withColumn("length", place)
+    return turns.withColumns({"x": F.xxhash64("length", "hash"), "y": F.xxhash64("check", "length")})
+
+
 def prefixes(turns: DataFrame) -> DataFrame:
     """Every turn with its place in the conversation and the hash of all turns up to it.
 
-    The hash combines one hash per place and turn by exclusive or, so it runs along without holding the
-    turns. Only hashes are sorted, and a conversation of any length passes through as a stream.
+    The hash combines one hash per place and turn by exclusive or, so it runs along without holding the turns. Turns are
+    cut into runs by range, so a long conversation is spread over several tasks. Each run then needs only the number
+    and the combined hashes of the turns before it. At most two conversations of a run go on in another, so these are few.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "hash", "check")
+    ordered = turns.repartitionByRange("conv_id", "turn", "hash", "check")
+    ordered = materialize(ordered.select(F.struct("conv_id").alias("conv"), "turn", "hash", "check", F.spark_partition_id().alias("run")), "turn-runs")
+    whole = Window.partitionBy("conv")
+    earlier = whole.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = ordered.groupBy(*RUN).agg(F.count("*").alias("n"))
+    runs = runs.select(*RUN, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), (F.max("run").over(whole) > F.col("run")).alias("later"))
+    split = materialize(runs.where("later or before > 0"), "split-conversations")
+    sums = numbered(ordered.join(split, RUN)).groupBy(*RUN, "before", "later").agg(F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y"))
+    carried = [F.bit_xor(c).over(earlier).alias(f"{c}_before") for c in ("x", "y")]
+    split = materialize(sums.select(*RUN, "before", "later", *carried), "carried-hashes")
+
+    order = Window.partitionBy(*RUN).orderBy("length")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = turns.withColumn("length", F.row_number().over(order)).withColumn("more", F.lead(F.lit(True), 1, False).over(order))
-    return placed.select(
-        "conv_id",
+
+    def running(c: str) -> Column:
+        return F.bit_xor(c).over(so_far).bitwiseXOR(F.coalesce(f"{c}_before", F.lit(0)))
+
+    return numbered(ordered.join(split, RUN, "left")).select(
+        "conv.conv_id",
         "turn",
         F.col("hash").alias("own"),
         "length",
-        "more",
-        F.bit_xor(F.xxhash64("length", "hash")).over(so_far).alias("hash"),
-        F.bit_xor(F.xxhash64("check", "length")).over(so_far).alias("check"),
+        (F.lead(F.lit(True), 1, False).over(order) | F.coalesce("later", F.lit(False))).alias("more"),
+        running("x").alias("hash"),
+        running("y").alias("check"),
     )
 
 
