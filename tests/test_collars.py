@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from herdlake.operators.change_points import cow_change_points, divisions
+from herdlake.operators.change_points import cow_change_points, divisions, divisions_of
 from herdlake.operators.rollups import HERD_NAMES, HOURLY_MEANS
 from herdlake.operators.sql import query_sql
 from herdlake.operators.training import last_reading_before_label
@@ -129,3 +129,11 @@ def test_change_point_job(spark, sf_small):
     found = reports.cow_change_points(spark, sf_small)
     assert found.columns == ["cow_id", "metric", "change_hour", "mean_before", "mean_after"]
     assert 0 < found.count() == found.select("cow_id", "metric", "change_hour").distinct().count()
+
+
+def test_series_divided_together_are_divided_as_alone():
+    rng = np.random.default_rng(8)
+    series = [np.round(rng.normal(size=n) + 3 * (np.arange(n) > n // 2), 9) for n in (60, 5, 31, 0, 12, 47)]
+    found = divisions_of(series)
+    assert found == [divisions(values) for values in series]
+    assert found[0] and found[1] == found[3] == []
