@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from herdlake.operators import ingest as I
+from herdlake.operators.partitioning import spread
 from herdlake.schema import DEFAULT_TOPIC, LANDED_SUFFIX, RECORDS_PER_FILE
 from herdlake.streaming.common import read_or_none, replace_partitions, start
 
+MESSAGES_PER_TASK = 100_000  # decoded messages are kept in memory, near 1 KB each
+
 
 def topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str = DEFAULT_TOPIC, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a topic from the earliest offset (needs Spark's Kafka connector on the classpath)."""
@@ -73,7 +76,7 @@ def land_batch(
 ) -> str:
     """Decode one micro-batch and write its landed files, quarantine rows and, if asked for, typed rows; the folder of its files."""
     spark = batch.sparkSession
-    decoded = I.decode_messages(batch).persist()
+    decoded = I.decode_messages(spread(batch, MESSAGES_PER_TASK)).persist()
     try:
         minute = _flush_minute(spark, landing, batch_id)
         lines = decoded.where(F.col("status") == I.ACCEPTED).select(I.landed_text(decoded).alias("value"))
